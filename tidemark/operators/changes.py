@@ -28,7 +28,9 @@ from tidemark.operators.records import is_valid_event
 from tidemark.sources.config import SourceSpec, key_columns_of, source_name_of
 
 POSITION = ("hour_path", "file_name", "line_no", "rec_pos")
-EMPTY_MAP = F.create_map().cast("map<string,string>")
+def empty_map() -> Column:
+    """An empty map<string,string> literal."""
+    return F.create_map().cast("map<string,string>")
 
 
 
@@ -40,15 +42,15 @@ def valid_events(events: DataFrame, specs: Sequence[SourceSpec]) -> DataFrame:
 
 def overlay(before: Column, after: Column) -> Column:
     """``before`` overlaid by ``after``; after wins even for null values."""
-    b = F.coalesce(before, EMPTY_MAP)
-    a = F.coalesce(after, EMPTY_MAP)
+    b = F.coalesce(before, empty_map())
+    a = F.coalesce(after, empty_map())
     return F.map_concat(F.map_filter(b, lambda k, _v: ~F.map_contains_key(a, k)), a)
 
 
 def overlay_with_columns(before: Column, after: Column, columns: Column) -> Column:
     """Batch rule: every name in ``columns`` takes after's value (NULL if missing)."""
-    b = F.coalesce(before, EMPTY_MAP)
-    a = F.coalesce(after, EMPTY_MAP)
+    b = F.coalesce(before, empty_map())
+    a = F.coalesce(after, empty_map())
     cols = F.coalesce(columns, F.array().cast("array<string>"))
     forced = F.map_from_arrays(cols, F.transform(cols, lambda c: a[c]))
     kept_before = F.map_filter(b, lambda k, _v: ~F.array_contains(cols, k))
@@ -85,8 +87,8 @@ def change_rows(
     else:
         raise ValueError(f"overlay_mode must be 'record' or 'batch', not {overlay_mode!r}")
     row = (
-        F.when(F.col("op_type") == "I", F.coalesce(F.col("after"), EMPTY_MAP))
-        .when(F.col("op_type") == "D", F.coalesce(F.col("before"), EMPTY_MAP))
+        F.when(F.col("op_type") == "I", F.coalesce(F.col("after"), empty_map()))
+        .when(F.col("op_type") == "D", F.coalesce(F.col("before"), empty_map()))
         .otherwise(update_row)
     )
     with_row = valid.select(

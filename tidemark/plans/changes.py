@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.ordering import hour_start, micros_between, op_hour_start, op_ts_timestamp
 from tidemark.functions.validation import fits_declared_type
-from tidemark.operators.changes import EMPTY_MAP, POSITION, image_cells, overlay, row_cells, valid_events
+from tidemark.operators.changes import empty_map, POSITION, image_cells, overlay, row_cells, valid_events
 from tidemark.operators.snapshot import cells, discover_columns
 from tidemark.plans.common import load_changes, load_events
 from tidemark.session import read_table
@@ -54,8 +54,8 @@ def stringify_columns(spark: SparkSession, base_dir: str) -> DataFrame:
         *POSITION,
         F.explode(
             F.array(
-                F.struct(F.lit("before").alias("image"), F.coalesce("before", EMPTY_MAP).alias("m")),
-                F.struct(F.lit("after").alias("image"), F.coalesce("after", EMPTY_MAP).alias("m")),
+                F.struct(F.lit("before").alias("image"), F.coalesce("before", empty_map()).alias("m")),
+                F.struct(F.lit("after").alias("image"), F.coalesce("after", empty_map()).alias("m")),
             )
         ).alias("img"),
     )
@@ -66,7 +66,7 @@ def stringify_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _with_envelope_entries(image: str) -> F.Column:
-    img = F.map_filter(F.coalesce(F.col(image), EMPTY_MAP), lambda k, _v: ~k.isin("op_ts", "op_type"))
+    img = F.map_filter(F.coalesce(F.col(image), empty_map()), lambda k, _v: ~k.isin("op_ts", "op_type"))
     envelope = F.create_map(F.lit("op_ts"), F.col("op_ts"), F.lit("op_type"), F.col("op_type"))
     return F.map_concat(img, envelope)
 
@@ -87,7 +87,7 @@ def map_to_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     names = valid.select(
         "source_name", "hour_path",
         F.explode(F.array_distinct(F.concat(
-            F.map_keys(F.coalesce("before", EMPTY_MAP)), F.map_keys(F.coalesce("after", EMPTY_MAP))
+            F.map_keys(F.coalesce("before", empty_map())), F.map_keys(F.coalesce("after", empty_map()))
         ))).alias("column_name"),
     )
     found = names.groupBy("source_name", "column_name").agg(
@@ -163,7 +163,7 @@ def schema_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     names = valid.select(
         "source_name", "op_ts",
         F.explode(F.array_distinct(F.concat(
-            F.map_keys(F.coalesce("before", EMPTY_MAP)), F.map_keys(F.coalesce("after", EMPTY_MAP))
+            F.map_keys(F.coalesce("before", empty_map())), F.map_keys(F.coalesce("after", empty_map()))
         ))).alias("column_name"),
     )
     seen = names.groupBy("source_name", "column_name").agg(
@@ -185,7 +185,7 @@ def validate_declared_types(spark: SparkSession, base_dir: str) -> DataFrame:
     values = valid.select(
         "source_name",
         F.explode(F.concat(
-            F.map_entries(F.coalesce("before", EMPTY_MAP)), F.map_entries(F.coalesce("after", EMPTY_MAP))
+            F.map_entries(F.coalesce("before", empty_map())), F.map_entries(F.coalesce("after", empty_map()))
         )).alias("e"),
     ).select("source_name", F.col("e.key").alias("column_name"), F.col("e.value").alias("value"))
     declared = _declared(spark, base_dir)

@@ -61,7 +61,7 @@ def scd2_history(spark: SparkSession, base_dir: str, source: str = "site") -> Da
     """Type-2 history of a source: each insert/update version with its validity interval."""
     ch = load_changes(spark, base_dir, sources=[source])
     rows = ch.rows.where(F.col("op_ts").isNotNull()).select("source_name", *POSITION, "key", "op_type", "op_ts", "row")
-    versioned = _versions_oldest_first(rows).withColumn("_k", F.to_json("key"))
+    versioned = _versions_oldest_first(rows).withColumn("_k", _group_token())
     nxt = versioned.select(
         F.col("_k"), (F.col("version") - 1).alias("version"), F.col("op_ts").alias("valid_to")
     )
@@ -89,7 +89,7 @@ def resurrected_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     candidates = per_key.where(F.col("first_d") < F.col("last_iu"))
     versioned = _versions_oldest_first(
         rows.join(candidates.select("source_name", "key"), ["source_name", "key"], "left_semi")
-    ).withColumn("_k", F.to_json("key"))
+    ).withColumn("_k", _group_token())
     prev = versioned.select("_k", (F.col("version") + 1).alias("version"), F.col("op_type").alias("prev_op"))
     revivals = (
         versioned.join(prev, ["_k", "version"])
