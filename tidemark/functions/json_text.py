@@ -21,20 +21,15 @@ from pyspark.sql import functions as F
 #: Zero-width boundary between two glued records (white space in between is dropped).
 RECORD_BOUNDARY = r'(?<=\})\s*(?=\{\s*"\w)'
 
-#: White space that may lead a line or trail its last complete record.
-_LEADING_BLANKS = r"^\s+"
-_TRAILING_BLANKS = r"(?<=\})\s+$"
-
-
-def trimmed_line(line: Column) -> Column:
-    """Drop white space before the first and after the last complete record."""
-    return F.regexp_replace(F.regexp_replace(line, _LEADING_BLANKS, ""), _TRAILING_BLANKS, "")
+#: One pass over the line: blanks leading the line, record boundaries, and
+#: blanks trailing the last complete record.  Splitting on it leaves empty
+#: pieces only at the edges, which are dropped.
+LINE_SPLIT = r"^\s+|" + RECORD_BOUNDARY + r"|(?<=\})\s+$"
 
 
 def record_array(line: Column) -> Column:
-    """Array of the line's records in order; an empty line gives an empty array."""
-    t = trimmed_line(line)
-    return F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(t, RECORD_BOUNDARY))
+    """Array of the line's records in order; an empty or blank line gives an empty array."""
+    return F.filter(F.split(line, LINE_SPLIT, -1), lambda piece: piece != "")
 
 
 def parse_variant(record: Column) -> Column:

@@ -36,9 +36,11 @@ def parse_envelope(records: DataFrame, keep_record: bool = False) -> DataFrame:
     ``op_ts`` and ``before``/``after`` as ``map<string,string>`` of value texts.
     ``current_ts`` is kept for lag reports.  Other envelope keys are ignored.
     """
-    v = parse_variant(F.col("record"))
     keep = ["record"] if keep_record else []
-    with_v = records.select(*RECORD_ID, *keep, v.alias("_v"))
+    # The parse sits inside a generator so that filters on envelope fields
+    # cannot be pushed below it and re-parse the record for every predicate.
+    parsed = F.inline(F.array(F.struct(parse_variant(F.col("record")).alias("_v"))))
+    with_v = records.select(*RECORD_ID, *keep, parsed)
     return with_v.select(
         *RECORD_ID,
         *keep,

@@ -27,25 +27,6 @@ _PART = "_part"
 _GROUP = "_group"
 
 
-def _partition_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    part, first, last, n_last, n_rows = None, None, None, 0, 0
-    for b in batches:
-        if b.empty:
-            continue
-        groups = b[_GROUP]
-        if part is None:
-            part, first = int(b[_PART].iloc[0]), groups.iloc[0]
-        n_rows += len(b)
-        tail = groups.iloc[-1]
-        same_tail = int((groups == tail).to_numpy()[::-1].cumprod().sum())
-        n_last = n_last + same_tail if (tail == last and same_tail == len(b)) else same_tail
-        last = tail
-    if part is not None:
-        yield pd.DataFrame(
-            {"part": [part], "first": [first], "last": [last], "n_last": [n_last], "n_rows": [n_rows]}
-        )
-
-
 def _carries(edges: list) -> dict[int, int]:
     """Rows of each partition's first group that lie in earlier partitions."""
     carry: dict[int, int] = {}
@@ -74,8 +55,27 @@ def ordinal_within_group(
     ranged = keyed.repartitionByRange(n, F.col(_GROUP), *order).sortWithinPartitions(F.col(_GROUP), *order)
     tagged = cut_lineage(ranged.withColumn(_PART, F.spark_partition_id()))
 
+    # Defined here so the function travels to Python workers by value.
+    def partition_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, first, last, n_last, n_rows = None, None, None, 0, 0
+        for b in batches:
+            if b.empty:
+                continue
+            groups = b[_GROUP]
+            if part is None:
+                part, first = int(b[_PART].iloc[0]), groups.iloc[0]
+            n_rows += len(b)
+            tail = groups.iloc[-1]
+            same_tail = int((groups == tail).to_numpy()[::-1].cumprod().sum())
+            n_last = n_last + same_tail if (tail == last and same_tail == len(b)) else same_tail
+            last = tail
+        if part is not None:
+            yield pd.DataFrame(
+                {"part": [part], "first": [first], "last": [last], "n_last": [n_last], "n_rows": [n_rows]}
+            )
+
     edge_schema = "part int, first string, last string, n_last long, n_rows long"
-    edges = tagged.select(_PART, _GROUP).mapInPandas(_partition_edges, edge_schema).collect()
+    edges = tagged.select(_PART, _GROUP).mapInPandas(partition_edges, edge_schema).collect()
     carry = _carries(edges)
 
     out_schema = T.StructType(tagged.schema.fields + [T.StructField(name, T.LongType(), False)])

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.ordering import newest_order
+from tidemark.session import cut_lineage
 
 #: Guard for the number of (source, column) names collected to the driver.
 MAX_COLUMN_NAMES = 200_000
@@ -26,14 +27,22 @@ MAX_COLUMN_NAMES = 200_000
 LATEST_FIELDS = ("op_type", "op_ts", "row", "hour_path", "file_name", "line_no", "rec_pos", "has_before")
 
 
-def latest_per_key(changes: DataFrame, group: Sequence[str] = ("source_name", "key")) -> DataFrame:
-    """One row per key: the newest change row's fields and ``n_versions``."""
+def latest_per_key(
+    changes: DataFrame, group: Sequence[str] = ("source_name", "key"), with_names: bool = False
+) -> DataFrame:
+    """One row per key: the newest change row's fields and ``n_versions``.
+
+    With ``with_names`` it also carries ``name_sets``, the distinct column
+    name sets of all the key's rows, so column discovery needs no extra pass.
+    """
     payload = F.struct(*[F.col(c) for c in LATEST_FIELDS])
-    agg = changes.groupBy(*group).agg(
-        F.max_by(payload, newest_order()).alias("_w"), F.count(F.lit(1)).alias("n_versions")
-    )
+    aggs = [F.max_by(payload, newest_order()).alias("_w"), F.count(F.lit(1)).alias("n_versions")]
+    if with_names:
+        aggs.append(F.collect_set(F.array_sort(F.map_keys("row"))).alias("name_sets"))
+    agg = changes.groupBy(*group).agg(*aggs)
     fields = [c for c in LATEST_FIELDS if c not in group]
-    return agg.select(*group, *[F.col("_w")[c].alias(c) for c in fields], "n_versions")
+    extra = ["name_sets"] if with_names else []
+    return agg.select(*group, *[F.col("_w")[c].alias(c) for c in fields], "n_versions", *extra)
 
 
 def live_rows(changes: DataFrame) -> DataFrame:
@@ -75,16 +84,45 @@ def cells(rows: DataFrame, columns: Mapping[str, Sequence[str]], keep: Sequence[
     return exploded.select(*keep, "column_name", F.col("row")[F.col("column_name")].alias("value"))
 
 
-def snapshot_cells(changes: DataFrame, columns: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
-    """Cells of every source's snapshot: ``source_name, key, column_name, value``."""
-    if columns is None:
-        columns = discover_columns(changes)
-    return cells(live_rows(changes), columns)
+def columns_by_source(latest: DataFrame) -> DataFrame:
+    """(source_name, columns): all names of a source, from ``latest_per_key(with_names=True)``.
+
+    One row per configured source with schema-sized arrays: a proven bound,
+    so it is broadcast.
+    """
+    names = latest.select("source_name", F.explode(F.flatten("name_sets")).alias("c"))
+    return F.broadcast(
+        names.groupBy("source_name").agg(F.array_sort(F.collect_set("c")).alias("columns"))
+    )
 
 
-def wide_snapshot(changes: DataFrame, source: str, columns: Sequence[str]) -> DataFrame:
-    """One source's snapshot as a wide table of strings, one column per name."""
-    live = live_rows(changes.where(F.col("source_name") == source))
+def snapshot_cells(changes: DataFrame, columns: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """Cells of every source's snapshot: ``source_name, key, column_name, value``.
+
+    Without given ``columns`` the per-key aggregate also gathers column names
+    and is checkpointed (one row per key); both the live rows and the
+    per-source column lists read it, so the input is parsed once.
+    """
+    if columns is not None:
+        return cells(live_rows(changes), columns)
+    latest = cut_lineage(latest_per_key(changes, with_names=True))
+    live = latest.where(F.col("op_type") != "D").join(columns_by_source(latest), "source_name")
+    exploded = live.select("source_name", "key", "row", F.explode("columns").alias("column_name"))
+    return exploded.select("source_name", "key", "column_name", F.col("row")[F.col("column_name")].alias("value"))
+
+
+def wide_snapshot(changes: DataFrame, source: str, declared: Sequence[str] = ()) -> DataFrame:
+    """One source's snapshot as a wide table of strings, one column per name.
+
+    Columns are the declared ones present in the data, in declaration order,
+    then undeclared ones sorted.  The per-key aggregate is checkpointed, so
+    discovering the names (collected, schema-sized) does not parse the input
+    a second time.
+    """
+    latest = cut_lineage(latest_per_key(changes.where(F.col("source_name") == source), with_names=True))
+    found = [r.c for r in latest.select(F.explode(F.flatten("name_sets")).alias("c")).distinct().collect()]
+    columns = order_columns(found, declared)
+    live = latest.where(F.col("op_type") != "D")
     return live.select(*[F.col("row")[c].alias(c) for c in columns])
 
 

@@ -32,7 +32,9 @@ def spread(df: DataFrame) -> DataFrame:
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+        # Hash on the line identity: deterministic without the local sort a
+        # round-robin repartition needs.
+        return df.repartition(parallelism, "source_prefix", "hour_path", "file_name", "line_no")
     return df
 
 
