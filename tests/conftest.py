@@ -29,4 +29,4 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return data_dir("sf0.001")
+    return data_dir(os.environ.get("TEST_SCALE", "sf0.001"))
