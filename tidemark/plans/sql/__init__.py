@@ -17,6 +17,8 @@ STATEMENTS = {
     "hours_touched_by_late_files": "late_folders.sql",
     "skip_empty_hour": "hour_folder_status.sql",
     "duplicate_files": "repeated_files.sql",
+    "brand_snapshot": "brand_current_state.sql",
+    "site_snapshot": "site_current_state.sql",
 }
 
 
