@@ -23,21 +23,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.ordering import key_of
-from tidemark.operators.records import is_valid_event
-from tidemark.sources.config import SourceSpec, key_columns_of, source_name_of
+from tidemark.sources.config import SourceSpec, key_map_sql, source_map_sql
 
 POSITION = ("hour_path", "file_name", "line_no", "rec_pos")
+
+# The row expressions are SQL text: one call to the JVM builds each step,
+# instead of one call per function node (plans are built once per hour).
+_EMPTY = "CAST(map() AS map<string,string>)"
+_BEFORE = f"coalesce(before, {_EMPTY})"
+_AFTER = f"coalesce(after, {_EMPTY})"
+_RECORD_OVERLAY = f"map_concat(map_filter({_BEFORE}, (k, v) -> NOT map_contains_key({_AFTER}, k)), {_AFTER})"
+_COLUMNS = "coalesce(after_columns, CAST(array() AS array<string>))"
+_BATCH_OVERLAY = (
+    f"map_concat(map_filter({_BEFORE}, (k, v) -> NOT array_contains({_COLUMNS}, k)), "
+    f"map_from_arrays({_COLUMNS}, transform({_COLUMNS}, c -> {_AFTER}[c])))"
+)
+
+
 def empty_map() -> Column:
     """An empty map<string,string> literal."""
-    return F.create_map().cast("map<string,string>")
-
+    return F.expr(_EMPTY)
 
 
 def valid_events(events: DataFrame, specs: Sequence[SourceSpec]) -> DataFrame:
     """Valid events of configured sources, with ``source_name``."""
-    named = events.withColumn("source_name", source_name_of(F.col("source_prefix"), specs))
-    return named.where(F.col("parsed") & is_valid_event() & F.col("source_name").isNotNull())
+    named = events.selectExpr("*", f"{source_map_sql(specs)}[source_prefix] AS source_name")
+    return named.where("parsed AND coalesce(op_type IN ('I', 'U', 'D'), false) AND source_name IS NOT NULL")
 
 
 def overlay(before: Column, after: Column) -> Column:
@@ -77,31 +88,20 @@ def change_rows(
     """
     valid = valid_events(events, specs)
     if overlay_mode == "record":
-        update_row = overlay(F.col("before"), F.col("after"))
+        update_row = _RECORD_OVERLAY
     elif overlay_mode == "batch":
-        # One row per folder; adaptive execution broadcasts it when its measured size is small.
         # One row per folder; adaptive execution broadcasts it when measured small.
         folders = after_columns_by_folder(valid)
         valid = valid.join(folders, ["source_name", "hour_path"], "left")
-        update_row = overlay_with_columns(F.col("before"), F.col("after"), F.col("after_columns"))
+        update_row = _BATCH_OVERLAY
     else:
         raise ValueError(f"overlay_mode must be 'record' or 'batch', not {overlay_mode!r}")
-    row = (
-        F.when(F.col("op_type") == "I", F.coalesce(F.col("after"), empty_map()))
-        .when(F.col("op_type") == "D", F.coalesce(F.col("before"), empty_map()))
-        .otherwise(update_row)
-    )
-    with_row = valid.select(
-        "source_name",
-        "source_prefix",
-        *POSITION,
-        "op_type",
-        "op_ts",
-        row.alias("row"),
-        F.col("before").isNotNull().alias("has_before"),
-        "current_ts",
+    row = f"CASE WHEN op_type = 'I' THEN {_AFTER} WHEN op_type = 'D' THEN {_BEFORE} ELSE {update_row} END"
+    with_row = valid.selectExpr(
+        "source_name", "source_prefix", *POSITION, "op_type", "op_ts", f"{row} AS row",
+        "before IS NOT NULL AS has_before", "current_ts",
     )
-    return with_row.withColumn("key", key_of(F.col("row"), key_columns_of(F.col("source_name"), specs)))
+    return with_row.selectExpr("*", f"transform({key_map_sql(specs)}[source_name], k -> row[k]) AS key")
 
 
 def image_cells(valid: DataFrame, image: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_text import parse_variant, record_array, variant_image, variant_text
+from tidemark.functions.json_text import record_array
 
 LINE_ID = ("source_prefix", "hour_path", "file_name", "line_no")
 RECORD_ID = (*LINE_ID, "rec_pos")
@@ -24,9 +24,7 @@ def split_glued_json(lines: DataFrame) -> DataFrame:
     Empty lines give no rows; text inside records is never altered.
     """
     exploded = lines.select(*LINE_ID, F.posexplode(record_array(F.col("line"))).alias("pos", "record"))
-    return exploded.select(
-        *LINE_ID, (F.col("pos") + 1).cast("int").alias("rec_pos"), "record"
-    )
+    return exploded.selectExpr(*LINE_ID, "CAST(pos + 1 AS INT) AS rec_pos", "record")
 
 
 def parse_envelope(records: DataFrame, keep_record: bool = False) -> DataFrame:
@@ -39,18 +37,17 @@ def parse_envelope(records: DataFrame, keep_record: bool = False) -> DataFrame:
     keep = ["record"] if keep_record else []
     # The parse sits inside a generator so that filters on envelope fields
     # cannot be pushed below it and re-parse the record for every predicate.
-    parsed = F.inline(F.array(F.struct(parse_variant(F.col("record")).alias("_v"))))
-    with_v = records.select(*RECORD_ID, *keep, parsed)
-    return with_v.select(
+    with_v = records.selectExpr(*RECORD_ID, *keep, "inline(array(struct(try_parse_json(record) AS _v)))")
+    return with_v.selectExpr(
         *RECORD_ID,
         *keep,
-        F.col("_v").isNotNull().alias("parsed"),
-        variant_text(F.col("_v"), "$.table").alias("table_name"),
-        variant_text(F.col("_v"), "$.op_type").alias("op_type"),
-        variant_text(F.col("_v"), "$.op_ts").alias("op_ts"),
-        variant_text(F.col("_v"), "$.current_ts").alias("current_ts"),
-        variant_image(F.col("_v"), "$.before").alias("before"),
-        variant_image(F.col("_v"), "$.after").alias("after"),
+        "_v IS NOT NULL AS parsed",
+        "try_variant_get(_v, '$.table', 'string') AS table_name",
+        "try_variant_get(_v, '$.op_type', 'string') AS op_type",
+        "try_variant_get(_v, '$.op_ts', 'string') AS op_ts",
+        "try_variant_get(_v, '$.current_ts', 'string') AS current_ts",
+        "try_variant_get(_v, '$.before', 'map<string,string>') AS before",
+        "try_variant_get(_v, '$.after', 'map<string,string>') AS after",
     )
 
 

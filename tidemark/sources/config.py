@@ -64,6 +64,29 @@ def spec_frame(spark: SparkSession, specs: Sequence[SourceSpec]) -> DataFrame:
     )
 
 
+def sql_text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def source_map_sql(specs: Sequence[SourceSpec]) -> str:
+    """SQL ``map(prefix, name, ...)`` of the configured sources."""
+    if not specs:
+        return "CAST(map() AS map<string,string>)"
+    return "map(" + ", ".join(f"{sql_text(s.prefix)}, {sql_text(s.name)}" for s in specs) + ")"
+
+
+def key_map_sql(specs: Sequence[SourceSpec]) -> str:
+    """SQL ``map(name, array(key columns), ...)`` of the configured sources."""
+    if not specs:
+        return "CAST(map() AS map<string,array<string>>)"
+    entries = [
+        f"{sql_text(s.name)}, CAST(array({', '.join(sql_text(k) for k in s.key_columns)}) AS array<string>)"
+        for s in specs
+    ]
+    return "map(" + ", ".join(entries) + ")"
+
+
 def source_name_of(prefix: Column, specs: Sequence[SourceSpec]) -> Column:
     """Map a folder prefix to its configured source name (NULL if unknown)."""
     if not specs:
