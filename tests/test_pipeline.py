@@ -141,3 +141,16 @@ def test_outputs_inside_landing_are_refused(spark, tmp_path):
     landing = str(tmp_path / "landing")
     with pytest.raises(ValueError):
         start_file_ingest(spark, [SPEC], landing, Store(landing + "/store"), str(tmp_path / "ckpt"))
+
+
+def test_merge_mode_equals_rebuild(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    _write(landing, "2024-01-01/00", "a.json", GOLDEN_LINES[:9])
+    _write(landing, "2024-01-01/01", "b.json", GOLDEN_LINES[9:])
+    _write(landing, "2024-01-01/01", "c.json", ['{"op_type":"I","op_ts":"00","after":{"ID":3,"NAME":"late"}}'])
+    hours = {"t": ["2024-01-01/00", "2024-01-01/01"]}
+    rebuilt, merged = Store(str(tmp_path / "rebuilt")), Store(str(tmp_path / "merged"))
+    by_rebuild = run_sources(spark, [SPEC], landing, hours, rebuilt)
+    by_merge = run_sources(spark, [SPEC], landing, hours, merged, snapshot_mode="merge")
+    assert _snapshot(spark, merged) == _snapshot(spark, rebuilt) == GOLDEN_SNAPSHOT
+    assert [r.n_live for r in by_merge] == [r.n_live for r in by_rebuild] == [4, 8]
