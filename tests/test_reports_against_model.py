@@ -463,3 +463,22 @@ def test_approximations(spark, small_dir, m):
     per_source = Counter(r.source_name for r in sample)
     for s, n_all in Counter(e["source_name"] for e in m["valid"]).items():
         assert abs(per_source[s] - 0.01 * n_all) <= 4 * math.sqrt(0.0099 * n_all) + 1
+
+
+def test_hourly_volume_outliers(spark, small_dir, m):
+    from datetime import timedelta
+
+    start = datetime(2026, 3, 2)
+    hours = [(start + timedelta(hours=i)).strftime("%Y-%m-%d/%H") for i in range(168)]
+    per = Counter((r["source_name"], r["hour_path"]) for r in m["rows"])
+    want = {}
+    for s in {r["source_name"] for r in m["rows"]}:
+        ns = [per[(s, h)] for h in hours]
+        mean = sum(ns) / len(ns)
+        std = math.sqrt(sum((x - mean) ** 2 for x in ns) / len(ns))
+        for h, n in zip(hours, ns):
+            if n > mean + 3 * std:
+                want[(s, h)] = (n, round((n - mean) / std, 9))
+    got = {(r.source_name, r.hour_path): (r.n, round(r.z, 9))
+           for r in history.hourly_volume_outliers(spark, small_dir).collect()}
+    assert got == want

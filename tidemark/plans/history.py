@@ -236,15 +236,21 @@ def hourly_volume_outliers(
     spark: SparkSession, base_dir: str, first_hour: str = FIRST_HOUR, last_hour: str = LAST_HOUR, sigmas: float = 3.0
 ) -> DataFrame:
     """Landing hours whose change volume is more than ``sigmas`` deviations above normal."""
-    rows = load_changes(spark, base_dir).rows
-    per_hour = rows.groupBy("source_name", "hour_path").agg(F.count(F.lit(1)).alias("n"))
+    ch = load_changes(spark, base_dir)
+    per_hour = ch.rows.groupBy("source_name", "hour_path").agg(F.count(F.lit(1)).alias("n"))
     hours = hour_span(first_hour, last_hour)
-    sources = sorted(r.source_name for r in per_hour.select("source_name").distinct().collect())
-    grid = spark.createDataFrame([(s, h) for s in sources for h in hours], "source_name string, hour_path string")
+    grid = spark.createDataFrame(
+        [(s.name, h) for s in ch.specs for h in hours], "source_name string, hour_path string"
+    )
     full = grid.join(per_hour, ["source_name", "hour_path"], "left").select(
         "source_name", "hour_path", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )
+    # Per-source statistics over the small (source x hour) grid; sources without rows drop out.
     w = Window.partitionBy("source_name")
-    stats = full.withColumn("mean", F.avg("n").over(w)).withColumn("std", F.stddev_pop("n").over(w))
-    out = stats.where(F.col("n") > F.col("mean") + sigmas * F.col("std"))
+    stats = (
+        full.withColumn("mean", F.avg("n").over(w))
+        .withColumn("std", F.stddev_pop("n").over(w))
+        .withColumn("total", F.sum("n").over(w))
+    )
+    out = stats.where((F.col("total") > 0) & (F.col("n") > F.col("mean") + sigmas * F.col("std")))
     return out.select("source_name", "hour_path", "n", ((F.col("n") - F.col("mean")) / F.col("std")).alias("z"))
