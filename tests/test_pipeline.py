@@ -154,3 +154,16 @@ def test_merge_mode_equals_rebuild(spark, tmp_path):
     by_merge = run_sources(spark, [SPEC], landing, hours, merged, snapshot_mode="merge")
     assert _snapshot(spark, merged) == _snapshot(spark, rebuilt) == GOLDEN_SNAPSHOT
     assert [r.n_live for r in by_merge] == [r.n_live for r in by_rebuild] == [4, 8]
+
+
+def test_number_text_is_rendered_per_value(spark):
+    # Made-up records: numbers with exponents, trailing zeros and look-alike strings.
+    lines = spark.createDataFrame(
+        [("feed-t", "2024-01-01/00", "f", 1,
+          '{"op_type":"I","op_ts":"1","after":{"ID":1e5,"A":1.5E-7,"B":"1.0E5","C":12.50,"D":1.0,"E":-2.5e3,'
+          '"F":{"z":1,"y":2.0},"G":"2.0","H":true,"I":null}}')],
+        "source_prefix string, hour_path string, file_name string, line_no int, line string",
+    )
+    after = parse_envelope(split_glued_json(lines)).first().after
+    assert after == {"ID": "100000", "A": "0.00000015", "B": "1.0E5", "C": "12.5", "D": "1", "E": "-2500",
+                     "F": '{"y":2,"z":1}', "G": "2.0", "H": "true", "I": None}

@@ -51,3 +51,58 @@ def json_object_text(m: Column) -> Column:
     """Compact JSON object of a string map with keys sorted, NULL values as JSON null."""
     entries = F.array_sort(F.map_entries(m))
     return F.to_json(F.map_from_entries(entries), {"ignoreNullFields": "false"})
+
+
+#: Java text of a double (Variant keeps a JSON number as a double only when it
+#: has an exponent or more digits than a decimal holds): sign, integer digits,
+#: fraction digits, exponent.
+_DOUBLE_TEXT = r"^(-?)([0-9]+)(?:\.([0-9]*))?(?:E(-?[0-9]+))?$"
+_TRAILING_FRACTION_ZEROS = r"(\.[0-9]*?)0+$"
+_BARE_POINT = r"\.$"
+#: Record text that may hold a number Variant stores as a double: a digit
+#: followed by an exponent, or more digits in a row than a decimal holds.
+MAY_HOLD_DOUBLE = r"[0-9][eE][-+]?[0-9]|[0-9]{39}"
+
+
+def _lit(pattern: str) -> str:
+    """A regex as a SQL string literal (backslashes and quotes escaped)."""
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def plain_number_sql(text: str) -> str:
+    """SQL turning a number's text into plain decimal text (no exponent, no trailing zeros)."""
+    def part(i: int) -> str:
+        return f"regexp_extract({text}, {_lit(_DOUBLE_TEXT)}, {i})"
+
+    digits = f"concat({part(2)}, {part(3)})"
+    point = f"(length({part(2)}) + coalesce(CAST(nullif({part(4)}, '') AS INT), 0))"
+    raw = (
+        f"CASE WHEN {point} <= 0 THEN concat('0.', repeat('0', -{point}), {digits}) "
+        f"WHEN {point} >= length({digits}) THEN concat({digits}, repeat('0', {point} - length({digits}))) "
+        f"ELSE concat(substr({digits}, 1, {point}), '.', substr({digits}, {point} + 1)) END"
+    )
+    trimmed = (
+        f"regexp_replace(regexp_replace({raw}, {_lit(_TRAILING_FRACTION_ZEROS)}, '$1'), {_lit(_BARE_POINT)}, '')"
+    )
+    return f"concat({part(1)}, {trimmed})"
+
+
+def may_hold_double_sql(record: str) -> str:
+    """SQL flag: the record text may hold a number stored as a double."""
+    return f"{record} RLIKE {_lit(MAY_HOLD_DOUBLE)}"
+
+
+def image_sql(variant: str, path: str, may_hold_double: str) -> str:
+    """SQL for a row image as ``map<string,string>`` of value texts (NULL unless an object).
+
+    The fast path casts the whole image at once.  Only records flagged by
+    ``may_hold_double`` (a cheap regex over the record text) are rebuilt value
+    by value, so numbers written with an exponent become plain decimals.
+    """
+    fast = f"try_variant_get({variant}, '{path}', 'map<string,string>')"
+    slow = (
+        f"transform_values(try_variant_get({variant}, '{path}', 'map<string,variant>'), "
+        f"(k, x) -> CASE WHEN schema_of_variant(x) IN ('DOUBLE', 'FLOAT') "
+        f"THEN {plain_number_sql('CAST(x AS STRING)')} ELSE CAST(x AS STRING) END)"
+    )
+    return f"CASE WHEN {may_hold_double} THEN {slow} ELSE {fast} END"

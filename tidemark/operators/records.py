@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_text import record_array
+from tidemark.functions.json_text import image_sql, may_hold_double_sql, record_array
 
 LINE_ID = ("source_prefix", "hour_path", "file_name", "line_no")
 RECORD_ID = (*LINE_ID, "rec_pos")
@@ -37,7 +37,10 @@ def parse_envelope(records: DataFrame, keep_record: bool = False) -> DataFrame:
     keep = ["record"] if keep_record else []
     # The parse sits inside a generator so that filters on envelope fields
     # cannot be pushed below it and re-parse the record for every predicate.
-    with_v = records.selectExpr(*RECORD_ID, *keep, "inline(array(struct(try_parse_json(record) AS _v)))")
+    flag = may_hold_double_sql("record")
+    with_v = records.selectExpr(
+        *RECORD_ID, *keep, f"inline(array(struct(try_parse_json(record) AS _v, {flag} AS _dbl)))"
+    )
     return with_v.selectExpr(
         *RECORD_ID,
         *keep,
@@ -46,8 +49,8 @@ def parse_envelope(records: DataFrame, keep_record: bool = False) -> DataFrame:
         "try_variant_get(_v, '$.op_type', 'string') AS op_type",
         "try_variant_get(_v, '$.op_ts', 'string') AS op_ts",
         "try_variant_get(_v, '$.current_ts', 'string') AS current_ts",
-        "try_variant_get(_v, '$.before', 'map<string,string>') AS before",
-        "try_variant_get(_v, '$.after', 'map<string,string>') AS after",
+        f"{image_sql('_v', '$.before', '_dbl')} AS before",
+        f"{image_sql('_v', '$.after', '_dbl')} AS after",
     )
 
 
