@@ -167,3 +167,25 @@ def test_number_text_is_rendered_per_value(spark):
     after = parse_envelope(split_glued_json(lines)).first().after
     assert after == {"ID": "100000", "A": "0.00000015", "B": "1.0E5", "C": "12.5", "D": "1", "E": "-2500",
                      "F": '{"y":2,"z":1}', "G": "2.0", "H": "true", "I": None}
+
+
+def test_stream_monitors_count_and_quarantine_once(spark, tmp_path):
+    from tidemark.streaming.monitors import start_change_counts, start_quarantine
+
+    landing = str(tmp_path / "landing")
+    now = time.time()
+    _write(landing, "2024-01-01/00", "a.json", GOLDEN_LINES[:10], now - 100)
+    counts_out, quarantine_out = str(tmp_path / "counts"), str(tmp_path / "quarantine")
+    ck_counts, ck_quarantine = str(tmp_path / "ck1"), str(tmp_path / "ck2")
+    run_until_caught_up(start_change_counts(spark, [SPEC], landing, counts_out, ck_counts))
+    run_until_caught_up(start_quarantine(spark, landing, quarantine_out, ck_quarantine))
+    _write(landing, "2024-01-01/00", "b.json", GOLDEN_LINES[10:], now)
+    for _ in range(2):
+        run_until_caught_up(start_change_counts(spark, [SPEC], landing, counts_out, ck_counts))
+        run_until_caught_up(start_quarantine(spark, landing, quarantine_out, ck_quarantine))
+    counts = {(r.op_hour, r.op_type): r.n for r in spark.read.parquet(counts_out).collect()}
+    # op_ts values here are two characters, so the "hour" is the whole text.
+    assert sum(counts.values()) == 14
+    assert counts[("01", "I")] == 1 and counts[("09", "I")] == 2
+    rejects = spark.read.parquet(quarantine_out).collect()
+    assert sorted(r.reason for r in rejects) == ["unknown_op", "unparseable"]
