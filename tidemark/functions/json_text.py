@@ -32,20 +32,8 @@ def record_array(line: Column) -> Column:
     return F.filter(F.split(line, LINE_SPLIT, -1), lambda piece: piece != "")
 
 
-def parse_variant(record: Column) -> Column:
-    """Variant of a record, NULL when the text is not valid JSON."""
-    return F.try_parse_json(record)
 
 
-def variant_text(v: Column, path: str) -> Column:
-    """Value text of a scalar envelope field (NULL when absent, null or not convertible)."""
-    return F.try_variant_get(v, path, "string")
-
-
-def variant_image(v: Column, path: str) -> Column:
-    """A row image as map<column name, value text>; NULL unless the field is an object."""
-    return F.try_variant_get(v, path, "map<string,string>")
-
 
 def json_object_text(m: Column) -> Column:
     """Compact JSON object of a string map with keys sorted, NULL values as JSON null."""

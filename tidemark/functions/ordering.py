@@ -44,10 +44,6 @@ def oldest_first_sort(prefix: str = "") -> list[Column]:
     ]
 
 
-def key_of(row: Column, key_columns: Column) -> Column:
-    """Array of the key's value texts, in key column order (NULL for missing)."""
-    return F.transform(key_columns, lambda k: row[k])
-
 
 def key_text(key: Column) -> Column:
     """Key values joined with ``|``; NULL parts become empty text."""

@@ -58,15 +58,6 @@ def overlay(before: Column, after: Column) -> Column:
     return F.map_concat(F.map_filter(b, lambda k, _v: ~F.map_contains_key(a, k)), a)
 
 
-def overlay_with_columns(before: Column, after: Column, columns: Column) -> Column:
-    """Batch rule: every name in ``columns`` takes after's value (NULL if missing)."""
-    b = F.coalesce(before, empty_map())
-    a = F.coalesce(after, empty_map())
-    cols = F.coalesce(columns, F.array().cast("array<string>"))
-    forced = F.map_from_arrays(cols, F.transform(cols, lambda c: a[c]))
-    kept_before = F.map_filter(b, lambda k, _v: ~F.array_contains(cols, k))
-    return F.map_concat(kept_before, forced)
-
 
 def after_columns_by_folder(valid: DataFrame) -> DataFrame:
     """(source_name, hour_path, after_columns): names in any after image of the folder."""
