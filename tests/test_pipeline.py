@@ -189,3 +189,25 @@ def test_stream_monitors_count_and_quarantine_once(spark, tmp_path):
     assert counts[("01", "I")] == 1 and counts[("09", "I")] == 2
     rejects = spark.read.parquet(quarantine_out).collect()
     assert sorted(r.reason for r in rejects) == ["unknown_op", "unparseable"]
+
+
+def test_uncommitted_hour_stays_invisible(spark, tmp_path):
+    from tidemark.sinks import commits as cm
+
+    root = str(tmp_path / "atomic")
+    rows = spark.createDataFrame([("1", "I", "t1")], "ID string, op_type string, op_ts string")
+
+    def hour_rows(batch: str):
+        return rows.selectExpr("*", "'f' AS _file_name", "1 AS _line_no", "1 AS _rec_pos", f"'{batch}' AS batch_hour")
+
+    first = cm.new_commit_id()
+    cm.write_log_version(hour_rows("2024-01-01-00"), root, "t", first)
+    assert cm.read_committed_log(spark, root, "t") is None
+    cm.commit(spark, root, "t", "2024-01-01-00", first)
+    second = cm.new_commit_id()
+    cm.write_log_version(hour_rows("2024-01-01-00"), root, "t", second)
+    # The re-ingested hour is written but not committed: readers still see the first version only.
+    assert cm.read_committed_log(spark, root, "t").count() == 1
+    cm.commit(spark, root, "t", "2024-01-01-00", second)
+    assert cm.read_committed_log(spark, root, "t").count() == 1
+    assert cm.committed(spark, root, "t").first().commit_id == second
