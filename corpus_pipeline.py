@@ -7,8 +7,9 @@ from the last table written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, pieces, quality_rules, simhash
+from tidemark.llm import decontamination, pieces, quality_rules, simhash, suffix_dedup
 from tidemark.session import read_table, work_dir
 
 
@@ -22,6 +23,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
     return simhash.keep_one_of_each_group(docs)
 
 
+def repeated_strings(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """All documents, without byte strings that already stand in an earlier place."""
+    cleaned = suffix_dedup.remove_repeats(docs)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
+
+
 def decontaminate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without benchmark items."""
     return decontamination.drop_leaks(docs, read_table(spark, base_dir, "benchmark"))
@@ -35,6 +42,7 @@ def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 STAGES = [
     ("quality", quality),
     ("near_duplicates", near_duplicates),
+    ("repeated_strings", repeated_strings),
     ("decontaminate", decontaminate),
     ("encode", encode),
 ]

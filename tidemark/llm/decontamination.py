@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.documents import load_documents
+from tidemark.llm.documents import load_documents, stored
 from tidemark.llm.shingles import shingle_rows, shingle_sets, verify_containment
 from tidemark.session import read_table
 
@@ -35,7 +35,7 @@ def item_sketches(benchmark: DataFrame, least: float = LEAST_SHARE) -> DataFrame
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SHARE) -> DataFrame:
     """(doc_id, item_id, containment) for every item of which a document holds ``least`` or more."""
-    items = item_sketches(benchmark, least)
+    items = stored(item_sketches(benchmark, least), "benchmark-sketches")
     docs = docs.select("doc_id", "text")
     pairs = (
         shingle_rows(docs)
@@ -43,12 +43,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SHARE
         .select("doc_id", "item_id")
         .distinct()
     )
+    pairs = stored(pairs, "leak-candidates")
     return verify_containment(pairs, docs, items, "item_id", least)
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold no benchmark item, with all their columns."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(
+    leaking = stored(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaks")
+    return docs.join(leaking, "doc_id", "left_anti").select(
         *(F.col(f"`{name}`") for name in docs.columns)
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidemark.session import read_table
+from tidemark.session import read_table, work_dir
 
 #: A word: a run of characters other than the ASCII blanks.
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -25,13 +25,24 @@ def load_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "documents").select("doc_id", "text")
 
 
-def in_portions(columns: dict[str, list], weigh: str) -> Iterator[dict[str, list]]:
-    """Cut a batch into runs of rows whose ``weigh`` column stays near BATCH_CHARS."""
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a derived table to the shared work folder and read it back.
+
+    It is computed once, survives lost executors, and Spark knows its size when
+    it plans a join with it: small tables are broadcast, larger ones are not.
+    """
+    path = f"{work_dir(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_portions(columns: dict[str, list], weigh: str, most: int = BATCH_CHARS) -> Iterator[dict[str, list]]:
+    """Cut a batch into runs of rows whose ``weigh`` column stays near ``most`` characters."""
     start, held = 0, 0
     values = columns[weigh]
     for i, value in enumerate(values):
         held += len(value or "")
-        if held >= BATCH_CHARS or i + 1 == len(values):
+        if held >= most or i + 1 == len(values):
             yield {k: v[start : i + 1] for k, v in columns.items()}
             start, held = i + 1, 0
 

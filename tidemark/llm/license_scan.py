@@ -18,7 +18,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.documents import load_documents
+from tidemark.llm.documents import load_documents, stored
 from tidemark.llm.shingles import MEMBERS, shingle_sets, shingle_windows, verify_containment
 
 #: Licence -> the wording of its short notice.
@@ -69,7 +69,7 @@ def scan_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, least: floa
         .select("doc_id", "license")
         .distinct()
     )
-    return verify_containment(pairs, docs, templates, "license", least)
+    return verify_containment(stored(pairs, "notice-candidates"), docs, templates, "license", least)
 
 
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.documents import load_documents
+from tidemark.llm.documents import load_documents, stored
 from tidemark.session import cut_lineage
 
 #: Words per shingle, and the most bits in which linked fingerprints differ.
@@ -101,5 +101,6 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The first document of every near-duplicate group, with all its columns."""
-    kept = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*(F.col(f"`{name}`") for name in docs.columns))
+    groups = near_duplicate_groups(docs)
+    dropped = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
+    return docs.join(dropped, "doc_id", "left_anti").select(*(F.col(f"`{name}`") for name in docs.columns))

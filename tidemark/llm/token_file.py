@@ -33,9 +33,11 @@ MEMORY = 1_000_000
 BLOCKS = (
     "shard int, block int, first bigint, bits int, n_ids bigint, doc_ids array<bigint>, ends array<bigint>, payload binary"
 )
-#: A blank after another white-space character, or at the start.
-LOOSE_BLANK = re.compile(r" (?<!\S )")
+#: A blank or line feed next to other white space, or at the start.
+LOOSE = re.compile(r"[ \n](?<!\S[ \n])|\n(?=\s)")
 CUT = re.compile(r"(?<=\S) ")
+#: White space inside or at the end of a part.
+INNER = re.compile(r"[ \n]|\s\Z")
 
 _encoders: dict = {}
 
@@ -63,8 +65,10 @@ def unpack(payload: bytes, bits: int, start: int, stop: int) -> np.ndarray:
 class Encoder:
     """Encodes texts with a byte-level BPE file of the tokenizers library.
 
-    Such a tokenizer never joins a blank to the text before it, so the parts
-    of a text between blanks are encoded on their own and remembered.
+    Such a tokenizer never joins a blank, or a lone line feed, to the text
+    before it, so the parts of a text between them are encoded once and
+    remembered.  A part stands for itself after a blank; ``\\0`` in front
+    stands for a line feed instead.
     """
 
     def __init__(self, path: str):
@@ -72,27 +76,47 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
+        size = self.tokenizer.get_vocab_size()
+        self.bits = max(1, (size - 1).bit_length())
+        self.starts = np.array([(self.tokenizer.id_to_token(i) or "")[:1] in ("\u0120", "\u010a") for i in range(size)])
         self.known: dict[str, bytes] = {}
 
+    def _each(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, "<u4").tobytes() for encoding in found]
+
+    def _learn(self, parts: list[str]) -> None:
+        """Encode new parts, most of them joined to one text and told apart by their first tokens."""
+        plain, rest = [], []
+        for part in parts:
+            body = part.removeprefix("\0")
+            (plain if body and not body[0].isspace() and not INNER.search(body) else rest).append(part)
+        as_text = [("\n" + p[1:] if p[:1] == "\0" else " " + p) for p in plain]
+        for i in range(0, len(plain), 1000):
+            ids = np.array(self.tokenizer.encode("".join(as_text[i : i + 1000]), add_special_tokens=False).ids, "<u4")
+            cuts = (np.flatnonzero(self.starts[ids]) * 4).tolist()
+            block, raw = plain[i : i + 1000], ids.tobytes()
+            if len(cuts) == len(block):
+                self.known.update(zip(block, map(raw.__getitem__, map(slice, cuts, [*cuts[1:], len(raw)]))))
+            else:
+                rest += block
+        self.known.update(zip(rest, self._each([("\n" + p[1:] if p[:1] == "\0" else " " + p) for p in rest])))
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        parts = [(CUT.split(t) if LOOSE_BLANK.search(t) else t.split(" ")) if t else [""] for t in texts]
+        parts = [
+            [t or ""] if not t or "\0" in t else CUT.split(t) if LOOSE.search(t) else t.replace("\n", " \0").split(" ") for t in texts
+        ]
         if len(self.known) > MEMORY:
             self.known.clear()
-        # A text's first part has no blank before it and is encoded anew.
         flat = list(chain.from_iterable(row[1:] for row in parts))
         coded = list(map(self.known.get, flat))
         gaps = [i for i, ids in enumerate(coded) if ids is None]
-        new = list({flat[i] for i in gaps})
-        found = self.tokenizer.encode_batch_fast(
-            [" " + part for part in new] + [row[0] for row in parts], add_special_tokens=False
-        )
-        ids = [np.array(encoding.ids, "<u4").tobytes() for encoding in found]
-        self.known.update(zip(new, ids))
+        self._learn(list({flat[i] for i in gaps}))
         for i in gaps:
             coded[i] = self.known[flat[i]]
         out, start = [], 0
-        for first, row in zip(ids[len(new) :], parts):
+        # A text's first part has no blank before it and is encoded anew.
+        for first, row in zip(self._each([row[0] for row in parts]), parts):
             stop = start + len(row) - 1
             out.append(np.frombuffer(first + b"".join(coded[start:stop]), "<u4"))
             start = stop
