@@ -191,7 +191,7 @@ def test_key_changes(spark, small_dir, m):
         order = (ts is not None, ts or "", *pos)
         if (s, old) not in edges or order > edges[(s, old)][0]:
             edges[(s, old)] = (order, new)
-    targets = {(s, new) for (s, _), (_, new) in edges.items()}
+    targets = {(s, new) for (s, *_), (_, old, new) in want.items() if None not in old and None not in new}
     want_c = {}
     for (s, start) in edges:
         if (s, start) in targets:

@@ -1,12 +1,10 @@
 """Column expressions for glued JSON lines and JSON value text.
 
 Landed lines hold JSON objects written back to back (``{..}{..}``), rarely
-with white space between them.  A boundary between two records is a closing
-brace followed by an opening brace whose first key starts right away.  That
-pattern cannot occur inside a JSON object or inside a cut-off prefix of one:
-a quote inside a string is escaped, and a closing quote is never followed by
-a word character.  So a JVM regex split finds exactly the record
-boundaries, with no Python in the hot path.
+with white space between them.  A record ends at a closing brace that an
+opening brace follows, outside strings, or at the end of the line.  The pattern
+passes over strings as whole tokens, so braces and quotes inside them are never
+taken for a boundary, with no Python in the hot path.
 
 Values are rendered through Spark's Variant type, which keeps the digits of
 each number, drops trailing fraction zeros and prints objects with sorted
@@ -18,21 +16,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Zero-width boundary between two glued records (white space in between is dropped).
-RECORD_BOUNDARY = r'(?<=\})\s*(?=\{\s*"\w)'
+#: One record: strings, other text, and braces that no record follows, up to its end.
+RECORD = r"""(?s)(?:"(?:[^"\\]++|\\.)*+(?:"|\\?\z)|[^"}]++|\}(?!\s*\{))*+(?:\}|\z)"""
 
-#: One pass over the line: blanks leading the line, record boundaries, and
-#: blanks trailing the last complete record.  Splitting on it leaves empty
-#: pieces only at the edges, which are dropped.
-LINE_SPLIT = r"^\s+|" + RECORD_BOUNDARY + r"|(?<=\})\s+$"
+#: Blanks before a record, and after one that is complete.
+AROUND_RECORD = r"^\s+|(?<=\})\s+\z"
 
 
 def record_array(line: Column) -> Column:
     """Array of the line's records in order; an empty or blank line gives an empty array."""
-    return F.filter(F.split(line, LINE_SPLIT, -1), lambda piece: piece != "")
-
-
-
+    pieces = F.regexp_extract_all(line, F.lit(RECORD), F.lit(0))
+    trimmed = F.transform(pieces, lambda piece: F.regexp_replace(piece, AROUND_RECORD, ""))
+    return F.filter(trimmed, lambda piece: piece != "")
 
 
 def json_object_text(m: Column) -> Column:

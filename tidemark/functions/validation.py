@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"^-?[0-9]+$"
-_DECIMAL = r"^-?([0-9]+)(\.([0-9]+))?$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+_INTEGER = r"^-?[0-9]+\z"
+_DECIMAL = r"^-?([0-9]+)(\.([0-9]+))?\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _decimal_fits(value: Column, declared: Column) -> Column:

@@ -35,22 +35,26 @@ def parse_envelope(records: DataFrame, keep_record: bool = False) -> DataFrame:
     ``current_ts`` is kept for lag reports.  Other envelope keys are ignored.
     """
     keep = ["record"] if keep_record else []
+    # In brackets, text behind the object makes the whole record unparseable.
+    whole = (
+        "CASE WHEN startswith(record, '{') AND endswith(record, '}') THEN try_parse_json(concat('[', record, ']')) END"
+    )
     # The parse sits inside a generator so that filters on envelope fields
     # cannot be pushed below it and re-parse the record for every predicate.
     flag = may_hold_double_sql("record")
     with_v = records.selectExpr(
-        *RECORD_ID, *keep, f"inline(array(struct(try_parse_json(record) AS _v, {flag} AS _dbl)))"
+        *RECORD_ID, *keep, f"inline(array(struct({whole} AS _v, {flag} AS _dbl)))"
     )
     return with_v.selectExpr(
         *RECORD_ID,
         *keep,
-        "_v IS NOT NULL AS parsed",
-        "try_variant_get(_v, '$.table', 'string') AS table_name",
-        "try_variant_get(_v, '$.op_type', 'string') AS op_type",
-        "try_variant_get(_v, '$.op_ts', 'string') AS op_ts",
-        "try_variant_get(_v, '$.current_ts', 'string') AS current_ts",
-        f"{image_sql('_v', '$.before', '_dbl')} AS before",
-        f"{image_sql('_v', '$.after', '_dbl')} AS after",
+        "_v IS NOT NULL AND try_variant_get(_v, '$[1]', 'variant') IS NULL AS parsed",
+        "try_variant_get(_v, '$[0].table', 'string') AS table_name",
+        "CASE WHEN try_variant_get(_v, '$[1]', 'variant') IS NULL THEN try_variant_get(_v, '$[0].op_type', 'string') END AS op_type",
+        "try_variant_get(_v, '$[0].op_ts', 'string') AS op_ts",
+        "try_variant_get(_v, '$[0].current_ts', 'string') AS current_ts",
+        f"{image_sql('_v', '$[0].before', '_dbl')} AS before",
+        f"{image_sql('_v', '$[0].after', '_dbl')} AS after",
     )
 
 

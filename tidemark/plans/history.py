@@ -8,6 +8,8 @@ no task receives a whole key either.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -168,7 +170,7 @@ def out_of_order_losers(spark: SparkSession, base_dir: str) -> DataFrame:
     return losers.select("source_name", *POSITION, "key", "op_type", "op_ts", newest_ts.alias("newest_op_ts"))
 
 
-def key_change_chains(spark: SparkSession, base_dir: str, max_hops: int = 10_000) -> DataFrame:
+def key_change_chains(spark: SparkSession, base_dir: str) -> DataFrame:
     """Follow primary-key changes from each original key to the key it finally became.
 
     Each old key keeps its newest outgoing edge, so every key has at most one
@@ -182,7 +184,8 @@ def key_change_chains(spark: SparkSession, base_dir: str, max_hops: int = 10_000
         F.max_by("new_key", newest_order()).alias("next_key")
     )
     edges = cut_lineage(edges)
-    targets = edges.select("source_name", F.col("next_key").alias("old_key")).distinct()
+    # A superseded change made its key a new key too, so all of them count here.
+    targets = updates.select("source_name", F.col("new_key").alias("old_key")).distinct()
     starts = edges.join(targets, ["source_name", "old_key"], "left_anti")
     walk = starts.select(
         "source_name",
@@ -193,7 +196,7 @@ def key_change_chains(spark: SparkSession, base_dir: str, max_hops: int = 10_000
     )
     done = None
     step = edges.select("source_name", F.col("old_key").alias("cur"), F.col("next_key").alias("nxt"))
-    for hop in range(max_hops):
+    for hop in count():
         stopped = F.array_contains("seen", F.to_json("cur")) | F.col("nxt").isNull()
         joined = walk.join(step, ["source_name", "cur"], "left")
         finished = joined.where(stopped).select("source_name", "start_key", F.col("cur").alias("final_key"), "n_hops")

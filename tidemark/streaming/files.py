@@ -12,9 +12,9 @@ def landing_lines_stream(spark: SparkSession, landing_root: str, max_files_per_t
     """Streaming lines of files landing under ``<root>/<prefix>/<day>/<HH>/``.
 
     Files are picked up oldest first (by modification time) and each is
-    processed once; the file list is kept in the query's checkpoint.
+    processed once, however old it is next to the newest; the file list is kept in the query's checkpoint.
     """
-    reader = spark.readStream.option("latestFirst", "false")
+    reader = spark.readStream.option("latestFirst", "false").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     files = reader.text(f"{landing_root.rstrip('/')}/*/*/*", wholetext=True)
