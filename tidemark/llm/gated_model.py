@@ -18,7 +18,7 @@ CLASSES, MEMBERS = 32, 32
 WORDS = CLASSES * MEMBERS
 STATE = 16
 WINDOW = 16
-LANES = 384
+LANES = 768
 RATE = 0.05
 
 

@@ -64,7 +64,7 @@ class Numbering:
         known[gated.OTHER] = max(total - known.sum(), 0)
         self.model_counts = known
         #: Smoothed count of all words that the network does not know.
-        self.other_mass = self.mass - (self.end_count + own.sum() + SMOOTHING * (len(own) + 1))
+        self.other_mass = self.mass - (self.end_count + own.sum() + SMOOTHING * (len(own) + (self.end_count > 0)))
 
     def number(self, words: list[bytes]) -> np.ndarray:
         """Place of each word among the frequent ones, -1 for others."""

@@ -47,10 +47,14 @@ class PieceModel:
         every = range(model.vocab_size())
         special = {i for i in every if model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)}
         self.ids = {model.id_to_piece(i): i for i in every if i not in special}
-        # A weight too small to change the best total settles ties, so chunked and whole searches agree.
-        self.scores = {piece: model.get_score(i) + 1e-6 * (i * i % 997) for piece, i in self.ids.items()}
+        lowest = min(score for i in self.ids.values() if (score := model.get_score(i)) > -1e8)
+        # Scores that can never win are raised to a floor, so that sums stay exact.  A weight too
+        # small to change the best total settles ties, so chunked and whole searches agree.
+        self.scores = {
+            piece: max(model.get_score(i), 3 * lowest - 3) + 1e-5 * (i * i % 997) for piece, i in self.ids.items()
+        }
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in every if model.is_byte(i)}
-        self.unknown = min(self.scores.values()) - 10.0
+        self.unknown = 3 * lowest - 10.0
         self.reach = max(map(len, self.ids))
         self.one_word = not any(WORD_START.search(piece) for piece in self.ids)
         self.raw = [b""] * model.vocab_size()
