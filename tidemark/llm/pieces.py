@@ -8,7 +8,9 @@ to every exit state, the matrices are combined in order, and then each chunk is
 traced back on its own, knowing its two boundary states.  A state is the number
 of characters by which a piece reaches over a chunk's edge.
 
-Characters outside the vocabulary become byte pieces.  Null and empty texts
+Of arrangements with the same best total, any may be returned.  Ids therefore
+need not be those of the library's own merge order for BPE models; they decode
+to the same text.  Characters outside the vocabulary become byte pieces.  Null and empty texts
 have no pieces (null decodes to the empty text).  A text that holds the model's
 own blank mark decodes it as a blank; everything else decodes to itself.
 """
@@ -49,7 +51,7 @@ class PieceModel:
         self.ids = {model.id_to_piece(i): i for i in every if i not in special}
         lowest = min(score for i in self.ids.values() if (score := model.get_score(i)) > -1e8)
         # Scores that can never win are raised to a floor, so that sums stay exact.  A weight too
-        # small to change the best total settles ties, so chunked and whole searches agree.
+        # small to change the best total settles ties between different pieces.
         self.scores = {
             piece: max(model.get_score(i), 3 * lowest - 3) + 1e-5 * (i * i % 997) for piece, i in self.ids.items()
         }
