@@ -48,18 +48,19 @@ def in_portions(columns: dict[str, list], weigh: str, most: int = BATCH_CHARS) -
 
 
 def map_texts(
-    docs: DataFrame, per_portion: Callable[[dict[str, list]], dict[str, list]], schema: str, weigh: str = "text"
+    docs: DataFrame, per_portion: Callable[[dict[str, list]], dict[str, list]], schema: str, weigh: str = "text",
+    most: int = BATCH_CHARS,
 ) -> DataFrame:
     """Apply a function of column lists to bounded portions of ``docs``.
 
-    ``per_portion`` gets and returns a dict of equally long lists.
+    ``per_portion`` gets a dict of equally long lists and returns another; ``most`` is the characters in a portion.
     """
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                for portion in in_portions(batch.to_pydict(), weigh):
+                for portion in in_portions(batch.to_pydict(), weigh, most):
                     out = per_portion(portion)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(out[f.name], type=f.type) for f in target], schema=target

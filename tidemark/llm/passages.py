@@ -81,10 +81,14 @@ def snippets(docs: DataFrame, find_runs: Callable[[list, list], dict[str, np.nda
 
     runs = docs.mapInArrow(run, RUNS)
     repeated = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    return with_texts(runs.join(repeated, "anchor"), docs)
+
+
+def with_texts(runs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Snippets of ``runs``, which also have ``n``, the number of runs of their anchor."""
     parts = F.ceil(F.col("n") / PART_SNIPPETS)
     return (
-        runs.join(repeated, "anchor")
-        .join(docs, "doc_id")
+        runs.join(docs, "doc_id")
         .select(
             "anchor", F.pmod(F.xxhash64("doc_id"), parts).cast("int").alias("part"), (parts > 1).alias("split"),
             "doc_id", "first", "starts",

@@ -1,6 +1,7 @@
 """Removes repeated byte strings with suffix arrays.
 
-Snippets that may share a string meet in shards (see ``passages``).  Each shard
+Snippets that may share a string meet in shards (see ``passages``); of equal
+snippets, told by anchor and digest, only the first one's text moves.  Each shard
 sorts its suffixes by Larsson-Sadakane refinement, takes neighbours' common
 prefixes with Kasai's rule, and so finds every string of ``LENGTH`` bytes that
 also starts earlier.  Where one anchor fills several shards, each shard hands on
@@ -20,13 +21,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.documents import load_documents
+from tidemark.llm.documents import load_documents, map_texts
 from tidemark.llm.passages import (
-    FOUND, NO_ID, anchored_runs, findings, flagged_runs, in_blocks, joined_bytes, merge_parts, snippets, with_spans,
-    without_copies,
+    FOUND, NO_ID, anchored_runs, findings, flagged_runs, in_blocks, joined_bytes, merge_parts, with_spans, with_texts,
 )
 
 #: Bytes a repeated string must have.
@@ -134,23 +135,22 @@ def repeated_starts(text: np.ndarray, begins: np.ndarray, eligible: np.ndarray)
     return eligible & ~first, first
 
 
-def _byte_runs(ids: list, texts: list) -> dict[str, np.ndarray]:
-    raw = [t.encode("utf-8", "replace") for t in texts]
-    ends = np.cumsum([len(r) for r in raw])
-    start, count, anchor, row = anchored_runs(np.frombuffer(b"".join(raw), np.uint8), ends, LENGTH, ANCHOR_BYTES)
-    first = (start - np.append(0, ends)[row]).astype(np.int32)
-    count = count.astype(np.int32)
+def _byte_runs(portion: dict[str, list]) -> dict[str, np.ndarray | list]:
+    raw = [t.encode("utf-8", "replace") for t in portion["text"]]
+    ends, joined = np.cumsum([len(r) for r in raw]), b"".join(raw)
+    start, count, anchor, row = anchored_runs(np.frombuffer(joined, np.uint8), ends, LENGTH, ANCHOR_BYTES)
+    stop = start + count + LENGTH - 1
+    digests = [xxhash.xxh3_64_digest(joined[i:j]) for i, j in zip(start.tolist(), stop.tolist())]
     return {
-        "anchor": anchor, "doc_id": np.array(ids, np.int64)[row], "first": first, "starts": count,
-        "from_byte": first, "n_bytes": count + np.int32(LENGTH - 1),
+        "anchor": anchor, "digest": np.frombuffer(b"".join(digests), np.int64),
+        "doc_id": np.array(portion["doc_id"], np.int64)[row],
+        "first": (start - np.append(0, ends)[row]).astype(np.int32), "starts": count.astype(np.int32),
     }
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated spans of each shard; of split anchors also the strings seen first, with their bytes."""
     for block in in_blocks(batches):
-        # Equal snippets are sorted once, under the first document that has them.
-        block, copies = without_copies(block)
         text, ends = joined_bytes(block["snippet"])
         begins = np.append(0, ends[:-1])
         row = np.repeat(np.arange(len(ends)), ends - begins)
@@ -159,11 +159,9 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_id, place = block["doc_id"].to_numpy(), block["first"].to_numpy()[row] + inside
         at, start, stop = flagged_runs(repeated, row, place)
         open_ = np.flatnonzero(first & block["split"].to_numpy()[row])
-        copied = copies["first"].to_numpy()
         raw = text.tobytes()
         yield findings(
-            [(copies["doc_id"].to_numpy(), copied, copied + copies["starts"].to_numpy() - 1 + LENGTH),
-             (doc_id[at], start, stop + LENGTH)],
+            [(doc_id[at], start, stop + LENGTH)],
             (doc_id[row[open_]], place[open_], place[open_] + LENGTH),
             [raw[i : i + LENGTH] for i in open_.tolist()],
         )
@@ -174,7 +172,23 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     ``docs`` has non-null ``doc_id`` and ``text``.
     """
-    return merge_parts(snippets(docs, _byte_runs).mapInArrow(_search, FOUND), within_documents=True)
+    runs = map_texts(docs, _byte_runs, "anchor bigint, digest bigint, doc_id bigint, first int, starts int", most=300_000)
+    repeated = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    equal = Window.partitionBy("anchor", "digest").orderBy("doc_id", "first")
+    placed = runs.join(repeated, "anchor").withColumn("place", F.row_number().over(equal))
+    # All strings of a later copy start earlier too.  An anchor with one text only has nothing else to compare:
+    # a string that a text repeats within itself brings its anchor again, and with it another run.
+    copies = placed.where("place > 1").selectExpr(
+        "doc_id", "first AS start", f"first + starts + {LENGTH - 1} AS stop", "CAST(NULL AS binary) AS string"
+    )
+    differing = (
+        placed.where("place = 1")
+        .withColumn("n", F.count("*").over(Window.partitionBy("anchor")))
+        .where("n > 1")
+        .selectExpr("*", "first AS from_byte", f"starts + {LENGTH - 1} AS n_bytes")
+    )
+    found = with_texts(differing, docs).mapInArrow(_search, FOUND)
+    return merge_parts(copies.union(found), within_documents=True)
 
 
 def cut_spans(text: bytes, spans) -> tuple[bytes, int]:
