@@ -131,14 +131,15 @@ def without_copies(block: pa.Table) -> tuple[pa.Table, pa.Table]:
     return block.filter(pa.array(own)), block.filter(pa.array(~own))
 
 
-def merge_parts(found: DataFrame, within_documents: bool) -> DataFrame:
+def merge_parts(found: DataFrame, within_documents: bool, finished: DataFrame | None = None) -> DataFrame:
     """Spans of each document (``doc_id``, ``spans``) from the findings of all tasks.
 
     ``found`` holds finished spans (``string`` null) and, for anchors in several
     parts, the windows not yet found elsewhere, with a ``string`` that tells
     them apart.  Equal strings are brought together in sorted lists, where a
     binary search gives each one's first place; the others are spans too, within
-    the first one's document only if ``within_documents``.
+    the first one's document only if ``within_documents``.  ``finished`` holds
+    further spans (``doc_id``, ``start``, ``stop``) that have nothing to merge.
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,9 +163,10 @@ def merge_parts(found: DataFrame, within_documents: bool) -> DataFrame:
     in_order = found.withColumn("meet", meet).repartition("meet").sortWithinPartitions(
         F.col("string").asc_nulls_first(), "doc_id", "start"
     )
-    return in_order.select("doc_id", "start", "stop", "string").mapInArrow(
-        merge, "doc_id bigint, start int, stop int"
-    ).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = in_order.select("doc_id", "start", "stop", "string").mapInArrow(merge, "doc_id bigint, start int, stop int")
+    if finished is not None:
+        spans = spans.union(finished)
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
 def findings(finished: list[tuple], open_: tuple, strings: list[bytes]) -> pa.RecordBatch:

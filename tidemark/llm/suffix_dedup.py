@@ -179,7 +179,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # All strings of a later copy start earlier too.  An anchor with one text only has nothing else to compare:
     # a string that a text repeats within itself brings its anchor again, and with it another run.
     copies = placed.where("place > 1").selectExpr(
-        "doc_id", "first AS start", f"first + starts + {LENGTH - 1} AS stop", "CAST(NULL AS binary) AS string"
+        "doc_id", "first AS start", f"first + starts + {LENGTH - 1} AS stop"
     )
     differing = (
         placed.where("place = 1")
@@ -188,7 +188,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .selectExpr("*", "first AS from_byte", f"starts + {LENGTH - 1} AS n_bytes")
     )
     found = with_texts(differing, docs).mapInArrow(_search, FOUND)
-    return merge_parts(copies.union(found), within_documents=True)
+    return merge_parts(found, within_documents=True, finished=copies)
 
 
 def cut_spans(text: bytes, spans) -> tuple[bytes, int]:
