@@ -113,6 +113,22 @@ def test_replay_is_idempotent_and_schema_grows(spark, tmp_path):
     assert {r.ID: r.NEW for r in log.collect()} == {"1": None, "2": "z"}
 
 
+@pytest.mark.parametrize("way", ["ingest", "replay", "replay in one job"])
+def test_folder_with_only_rejects_left_loses_its_rows(spark, tmp_path, way):
+    landing, store = str(tmp_path / "landing"), Store(str(tmp_path / "store"))
+    _write(landing, "2024-01-01/00", "a.json", ['{"op_type":"I","op_ts":"1","after":{"ID":1,"NAME":"a","CITY":"x"}}'])
+    _write(landing, "2024-01-01/01", "b.json", ['{"op_type":"I","op_ts":"2","after":{"ID":2,"NAME":"b","CITY":"y"}}'])
+    hours = ["2024-01-01/00", "2024-01-01/01"]
+    replay(spark, SPEC, landing, hours, store, one_job=True)
+    _write(landing, "2024-01-01/01", "b.json", ['{"op_type":"T","op_ts":"2"}'])
+    if way == "ingest":
+        assert ingest_hour(spark, SPEC, landing, hours[1], store).n_live == 1
+    else:
+        assert replay(spark, SPEC, landing, hours, store, one_job=way != "replay") == 1
+    assert [r.ID for r in read_log(spark, store.log_path(SPEC)).collect()] == ["1"]
+    assert _snapshot(spark, store) == {("1", "a", "x")}
+
+
 def test_every_key_deleted_keeps_columns(spark, tmp_path):
     landing, store = str(tmp_path / "landing"), Store(str(tmp_path / "store"))
     _write(landing, "2024-01-01/00", "a.json", [
