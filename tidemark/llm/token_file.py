@@ -36,8 +36,6 @@ BLOCKS = (
 #: A blank or line feed next to other white space, or at the start.
 LOOSE = re.compile(r"[ \n](?<!\S[ \n])|\n(?=\s)")
 CUT = re.compile(r"(?<=\S) ")
-#: White space inside or at the end of a part.
-INNER = re.compile(r"[ \n]|\s\Z")
 
 _encoders: dict = {}
 
@@ -87,15 +85,17 @@ class Encoder:
 
     def _learn(self, parts: list[str]) -> None:
         """Encode new parts, most of them joined to one text and told apart by their first tokens."""
-        plain, rest = [], []
-        for part in parts:
-            body = part.removeprefix("\0")
-            (plain if body and not body[0].isspace() and not INNER.search(body) else rest).append(part)
-        as_text = [("\n" + p[1:] if p[:1] == "\0" else " " + p) for p in plain]
-        for i in range(0, len(plain), 1000):
-            ids = np.array(self.tokenizer.encode("".join(as_text[i : i + 1000]), add_special_tokens=False).ids, "<u4")
-            cuts = (np.flatnonzero(self.starts[ids]) * 4).tolist()
-            block, raw = plain[i : i + 1000], ids.tobytes()
+        blocks, rest = [], []
+        for i in range(0, len(parts), 1000):
+            block = parts[i : i + 1000]
+            text = (" " + " ".join(block)).replace(" \0", "\n")
+            # Only parts that are free of white space come back whole.
+            if text.split() == [part.lstrip("\0") for part in block]:
+                blocks.append((block, text))
+            else:
+                rest += block
+        for (block, _), raw in zip(blocks, self._each([text for _, text in blocks])):
+            cuts = (np.flatnonzero(self.starts[np.frombuffer(raw, "<u4")]) * 4).tolist()
             if len(cuts) == len(block):
                 self.known.update(zip(block, map(raw.__getitem__, map(slice, cuts, [*cuts[1:], len(raw)]))))
             else:
@@ -109,11 +109,8 @@ class Encoder:
         if len(self.known) > MEMORY:
             self.known.clear()
         flat = list(chain.from_iterable(row[1:] for row in parts))
-        coded = list(map(self.known.get, flat))
-        gaps = [i for i, ids in enumerate(coded) if ids is None]
-        self._learn(list({flat[i] for i in gaps}))
-        for i in gaps:
-            coded[i] = self.known[flat[i]]
+        self._learn(list(set(flat).difference(self.known)))
+        coded = list(map(self.known.__getitem__, flat))
         out, start = [], 0
         # A text's first part has no blank before it and is encoded anew.
         for first, row in zip(self._each([row[0] for row in parts]), parts):
