@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from tidemark.operators.changes import change_rows
 from tidemark.operators.snapshot import latest_per_key
-from tidemark.plans import history, landing
+from tidemark.plans import approx, changes, history, landing, snapshots, storage
 from tidemark.plans.common import load_changes, load_events
 from tidemark.sources.config import load_specs
 
@@ -41,3 +44,37 @@ def test_file_reports_read_only_needed_columns(spark, small_dir):
 def test_top_k_is_limited_before_the_shuffle(spark, small_dir):
     plan = _plan(history.hot_keys_top_k(spark, small_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("job", [
+    snapshots.dangling_references, snapshots.site_enriched, snapshots.snapshot_columns,
+    snapshots.profile_snapshot_columns, snapshots.snapshot_batch_overlay, landing.reconcile_log_to_landing,
+    history.orphan_deletes, history.out_of_order_losers, approx.approx_heavy_keys, changes.union_changes,
+])
+def test_reports_parse_their_input_once(spark, small_dir, job, monkeypatch):
+    kept = []
+    frame = type(spark.range(1))
+    checkpoint = frame.checkpoint
+
+    def counted(self, *args, **kwargs):
+        kept.append(self)
+        return checkpoint(self, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "checkpoint", counted)
+    # One kept frame parses the input, and everything else reads what was kept.
+    assert _plan(job(spark, small_dir)).count("parseJson") == 0
+    assert sum("parseJson" in _plan(frame) for frame in kept) == 1
+
+
+def test_version_numbers_need_no_python(spark, small_dir):
+    for job in (history.rank_versions, history.sort_history):
+        assert not any(node in _plan(job(spark, small_dir)) for node in PYTHON_NODES)
+
+
+def test_one_folder_reads_only_its_own_partition(spark, small_dir):
+    rows = storage.stored_by_folder(load_changes(spark, small_dir).rows)
+    source, hour = rows.select("source_name", "hour_path").first()
+    one = rows.where((F.col("source_name") == source) & (F.col("hour_path") == hour))
+    assert "PartitionFilters: [isnotnull(source_name" in _plan(one)
+    assert len(one.inputFiles()) <= len(rows.inputFiles())
+    assert {(r.source_name, r.hour_path) for r in one.collect()} == {(source, hour)}

@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import cut_lineage
 from tidemark.sources.config import SourceSpec, key_map_sql, source_map_sql
 
 POSITION = ("hour_path", "file_name", "line_no", "rec_pos")
@@ -81,6 +82,8 @@ def change_rows(
     if overlay_mode == "record":
         update_row = _RECORD_OVERLAY
     elif overlay_mode == "batch":
+        # Both the folders' column names and the rows read the parsed events.
+        valid = cut_lineage(valid)
         # One row per folder; adaptive execution broadcasts it when measured small.
         folders = after_columns_by_folder(valid)
         valid = valid.join(folders, ["source_name", "hour_path"], "left")

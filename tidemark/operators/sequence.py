@@ -4,41 +4,39 @@ A window ``row_number() over (partition by key ...)`` sends all rows of a key
 to one task, so a key holding a third of the data would be processed by a
 single core.  Here the frame is range-partitioned and sorted on (group,
 order): the range boundaries are sampled over the full sort key, so a hot
-group is cut across many partitions.  A first pass records, per partition,
-its first and last group and how many rows the last group has there (one
-small row per partition, collected); the driver turns that into the number
-of rows each partition's first group already had in earlier partitions.  A
-second pass numbers rows with an Arrow-batched pandas function.  The sorted
-frame is checkpointed in between so both passes see identical partitions.
+group is cut into runs over many partitions.  Rows are numbered within their
+run, and a run that continues a group starts after the rows the group has in
+earlier partitions.  Those counts come from the first and last run of every
+partition, one small row per partition.  The sorted frame is checkpointed, so
+all steps see the same runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.session import cut_lineage
 
 _PART = "_part"
 _GROUP = "_group"
+_PLACE = "_place"
+_BEFORE = "_before"
 
 
-def _carries(edges: list) -> dict[int, int]:
-    """Rows of each partition's first group that lie in earlier partitions."""
-    carry: dict[int, int] = {}
-    prev = None
+def _carries(edges: list) -> list[tuple[int, str, int]]:
+    """(partition, group, rows before it) for partitions whose first group began earlier."""
+    carries, before, prev = [], 0, None
     for e in sorted(edges, key=lambda r: r.part):
         if prev is not None and e.first == prev.last:
-            whole = prev.first == prev.last
-            carry[e.part] = prev.n_last + (carry[prev.part] if whole else 0)
+            before = prev.n_last + (before if prev.first == prev.last else 0)
+            carries.append((e.part, e.first, before))
         else:
-            carry[e.part] = 0
+            before = 0
         prev = e
-    return carry
+    return carries
 
 
 def ordinal_within_group(
@@ -46,56 +44,25 @@ def ordinal_within_group(
 ) -> DataFrame:
     """Add ``name``: 1-based place of each row within ``group`` in ``order``.
 
-    ``group`` must be a string column (for instance a JSON token of a key);
-    ``order`` are sort expressions that break all ties within a group.
+    ``group`` must be a string column without nulls (for instance a JSON token
+    of a key); ``order`` are sort expressions that break all ties within a group.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(_GROUP), *order]
     keyed = df.withColumn(_GROUP, group)
-    ranged = keyed.repartitionByRange(n, F.col(_GROUP), *order).sortWithinPartitions(F.col(_GROUP), *order)
-    tagged = cut_lineage(ranged.withColumn(_PART, F.spark_partition_id()))
-
-    # Defined here so the function travels to Python workers by value.
-    def partition_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, first, last, n_last, n_rows = None, None, None, 0, 0
-        for b in batches:
-            if b.empty:
-                continue
-            groups = b[_GROUP]
-            if part is None:
-                part, first = int(b[_PART].iloc[0]), groups.iloc[0]
-            n_rows += len(b)
-            tail = groups.iloc[-1]
-            same_tail = int((groups == tail).to_numpy()[::-1].cumprod().sum())
-            n_last = n_last + same_tail if (tail == last and same_tail == len(b)) else same_tail
-            last = tail
-        if part is not None:
-            yield pd.DataFrame(
-                {"part": [part], "first": [first], "last": [last], "n_last": [n_last], "n_rows": [n_rows]}
-            )
-
-    edge_schema = "part int, first string, last string, n_last long, n_rows long"
-    edges = tagged.select(_PART, _GROUP).mapInPandas(partition_edges, edge_schema).collect()
-    carry = _carries(edges)
-
-    out_schema = T.StructType(tagged.schema.fields + [T.StructField(name, T.LongType(), False)])
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_group, count = None, 0
-        for b in batches:
-            if b.empty:
-                continue
-            if last_group is None:
-                last_group, count = b[_GROUP].iloc[0], carry.get(int(b[_PART].iloc[0]), 0)
-            groups = b[_GROUP]
-            starts = (groups != groups.shift(1)).to_numpy()
-            starts[0] = groups.iloc[0] != last_group
-            block = starts.cumsum()
-            within = pd.Series(1, index=b.index).groupby(block).cumsum().to_numpy()
-            offset = (block == 0) * count
-            b[name] = within + offset
-            last_group = groups.iloc[-1]
-            count = int(b[name].iloc[-1])
-            yield b
-
-    return tagged.mapInPandas(number, out_schema).drop(_PART, _GROUP)
+    ranged = keyed.repartitionByRange(num_partitions, *sort) if num_partitions else keyed.repartitionByRange(*sort)
+    placed = ranged.sortWithinPartitions(*sort).select(
+        "*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_PLACE)
+    )
+    placed = cut_lineage(placed)
+
+    runs = placed.groupBy(_PART, _GROUP).agg(F.min(_PLACE).alias(_PLACE), F.count(F.lit(1)).alias("n"))
+    edges = runs.groupBy(F.col(_PART).alias("part")).agg(
+        F.min_by(_GROUP, _PLACE).alias("first"), F.max_by(_GROUP, _PLACE).alias("last"),
+        F.max_by("n", _PLACE).alias("n_last"),
+    )
+    carries = df.sparkSession.createDataFrame(
+        _carries(edges.collect()), f"{_PART} int, {_GROUP} string, {_BEFORE} bigint"
+    )
+    within = F.row_number().over(Window.partitionBy(_PART, _GROUP).orderBy(_PLACE))
+    numbered = placed.withColumn(name, within.cast("bigint")).join(F.broadcast(carries), [_PART, _GROUP], "left")
+    return numbered.withColumn(name, F.col(name) + F.coalesce(_BEFORE, F.lit(0))).drop(_PART, _GROUP, _PLACE, _BEFORE)

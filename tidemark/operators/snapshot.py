@@ -7,7 +7,7 @@ before the shuffle.  Deletes are dropped only after ranking, so a newer
 insert or update revives a key and an older late insert does not.
 
 Snapshot columns are the names that appear in any change row of the source.
-They are schema-sized, so they are collected to the driver (with a guard)
+They are schema-sized, so they are collected to the driver
 and turned into literal arrays; the cells form then needs no join.
 """
 
@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.ordering import newest_order
 from tidemark.session import cut_lineage
 
-#: Guard for the number of (source, column) names collected to the driver.
-MAX_COLUMN_NAMES = 200_000
-
 LATEST_FIELDS = ("op_type", "op_ts", "row", "hour_path", "file_name", "line_no", "rec_pos", "has_before")
 
 
@@ -51,15 +48,12 @@ def live_rows(changes: DataFrame) -> DataFrame:
 
 
 def discover_columns(changes: DataFrame) -> dict[str, list[str]]:
-    """Per source, the sorted names appearing in any change row (collected, guarded)."""
+    """Per source, the sorted names appearing in any change row (collected)."""
     names = (
         changes.select("source_name", F.explode(F.map_keys(F.col("row"))).alias("column_name"))
         .distinct()
-        .limit(MAX_COLUMN_NAMES + 1)
         .collect()
     )
-    if len(names) > MAX_COLUMN_NAMES:
-        raise ValueError(f"more than {MAX_COLUMN_NAMES} distinct payload column names")
     out: dict[str, list[str]] = {}
     for r in names:
         out.setdefault(r.source_name, []).append(r.column_name)

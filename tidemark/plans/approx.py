@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.ordering import micros_between, op_ts_timestamp
 from tidemark.plans.common import load_changes
-from tidemark.session import read_table
+from tidemark.session import cut_lineage, read_table
 
 
 
@@ -28,8 +28,8 @@ def approx_distinct_keys_by_hour(spark: SparkSession, base_dir: str, rsd: float
 def approx_heavy_keys(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Keys holding at least ``share`` of their source's change rows."""
     rows = load_changes(spark, base_dir).rows
-    counts = rows.groupBy("source_name", "key").agg(F.count(F.lit(1)).alias("est_count"))
-    totals = rows.groupBy("source_name").agg(F.count(F.lit(1)).alias("n_total"))
+    counts = cut_lineage(rows.groupBy("source_name", "key").agg(F.count(F.lit(1)).alias("est_count")))
+    totals = counts.groupBy("source_name").agg(F.sum("est_count").alias("n_total"))
     heavy = counts.join(F.broadcast(totals), "source_name").where(F.col("est_count") >= share * F.col("n_total"))
     return heavy.select("source_name", "key", "est_count")
 

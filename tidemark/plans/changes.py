@@ -10,7 +10,7 @@ from tidemark.functions.validation import fits_declared_type
 from tidemark.operators.changes import empty_map, POSITION, image_cells, overlay, row_cells, valid_events
 from tidemark.operators.snapshot import cells, discover_columns
 from tidemark.plans.common import load_changes, load_events
-from tidemark.session import read_table
+from tidemark.session import cut_lineage, read_table
 from tidemark.sources.config import key_columns_of, load_specs, source_name_of
 
 
@@ -101,9 +101,9 @@ def map_to_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def union_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The change log of all sources in cells form, missing columns NULL."""
-    ch = load_changes(spark, base_dir)
-    columns = discover_columns(ch.rows)
-    return cells(ch.rows, columns, keep=("source_name", *POSITION, "op_type", "op_ts"))
+    keep = ("source_name", *POSITION, "op_type", "op_ts")
+    rows = cut_lineage(load_changes(spark, base_dir).rows.select(*keep, "row"))
+    return cells(rows, discover_columns(rows), keep=keep)
 
 
 def null_key_events(spark: SparkSession, base_dir: str) -> DataFrame:

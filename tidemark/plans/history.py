@@ -109,7 +109,7 @@ def resurrected_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orphan_deletes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deletes of keys with no older insert or update."""
-    rows = load_changes(spark, base_dir).rows
+    rows = cut_lineage(load_changes(spark, base_dir).rows.select("source_name", *POSITION, "key", "op_type", "op_ts"))
     first_iu = rows.where(F.col("op_type") != "D").groupBy("source_name", "key").agg(
         F.min(newest_order()).alias("first_iu")
     )
@@ -156,7 +156,8 @@ def out_of_order_losers(spark: SparkSession, base_dir: str) -> DataFrame:
     maximum over earlier folders (at most one row per key and hour) tells
     whether a newer row had landed before.
     """
-    rows = load_changes(spark, base_dir).rows.withColumn("o", newest_order())
+    rows = load_changes(spark, base_dir).rows.select("source_name", *POSITION, "key", "op_type", "op_ts")
+    rows = cut_lineage(rows).withColumn("o", newest_order())
     per_hour = rows.groupBy("source_name", "key", "hour_path").agg(F.max("o").alias("hour_max"))
     w = Window.partitionBy("source_name", "key").orderBy("hour_path")
     before = per_hour.select(

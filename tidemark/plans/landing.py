@@ -10,7 +10,7 @@ from tidemark.operators.changes import change_rows
 from tidemark.operators.records import is_valid_event, parse_envelope, split_glued_json
 from tidemark.operators.snapshot import live_rows
 from tidemark.plans.common import FIRST_HOUR, LAST_HOUR, load_lines, spread
-from tidemark.session import read_table
+from tidemark.session import cut_lineage, read_table
 from tidemark.sources.config import load_specs, spec_frame
 
 FILE_ID = ("source_prefix", "hour_path", "file_name")
@@ -119,7 +119,7 @@ def reconcile_log_to_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     files = _files(spark, base_dir).groupBy("source_prefix").agg(F.count(F.lit(1)).alias("n_files"))
     lines = load_lines(spark, base_dir)
     n_lines = lines.groupBy("source_prefix").agg(F.count(F.lit(1)).alias("n_lines"))
-    events = parse_envelope(split_glued_json(spread(lines)))
+    events = cut_lineage(parse_envelope(split_glued_json(spread(lines))))
     valid = F.col("parsed") & is_valid_event()
     rec_counts = events.groupBy("source_prefix").agg(
         F.count(F.lit(1)).alias("n_records"), F.count_if(valid).alias("n_valid")
