@@ -482,3 +482,61 @@ def test_hourly_volume_outliers(spark, small_dir, m):
     got = {(r.source_name, r.hour_path): (r.n, round(r.z, 9))
            for r in history.hourly_volume_outliers(spark, small_dir).collect()}
     assert got == want
+
+
+def test_folder_inventory(spark, small_dir, m):
+    folder = ("source_prefix", "hour_path")
+    files = Counter(tuple(f[c] for c in folder) for f in m["files"])
+    lines = Counter(tuple(r[c] for c in folder) for r in m["lines"])
+    filled = Counter(tuple(r[c] for c in folder) for r in m["lines"] if r["line"].strip())
+    got = {(r.source_prefix, r.hour_path): (r.n_files, r.n_lines or 0, r.n_nonblank or 0)
+           for r in landing.folder_inventory(spark, small_dir).collect()}
+    assert got == {f: (files[f], lines[f], filled[f]) for f in files | lines}
+
+
+def test_empty_hours_are_warned_about(spark, small_dir, caplog):
+    with caplog.at_level("WARNING", logger="tidemark.plans.landing"):
+        rows = landing.skip_empty_hour(spark, small_dir).collect()
+    assert len(caplog.records) == sum(r.status != "present" for r in rows) > 0
+
+
+def test_table_field_by_folder(spark, small_dir, m):
+    names = {s["source_prefix"]: s["source_name"] for s in m["srcs"]}
+    want = {}
+    for e in m["evs"]:
+        if e["parsed"] and e["source_prefix"] in names:
+            key = (names[e["source_prefix"]], e["table_name"])
+            n, first = want.get(key, (0, e["hour_path"]))
+            want[key] = (n + 1, min(first, e["hour_path"]))
+    got = {(r.source_name, r.table_name): (r.n, r.first_hour)
+           for r in changes.table_field_by_folder(spark, small_dir).collect()}
+    assert got == want
+
+
+def test_snapshot_columns(spark, small_dir, m):
+    want = {}
+    for source, _, column, value in model.snapshot_cells(m["rows"]):
+        n, filled = want.get((source, column), (0, 0))
+        want[source, column] = (n + 1, filled + (value is not None))
+    got = {(r.source_name, r.column_name): (r.n_rows, r.n_non_null)
+           for r in snapshots.snapshot_columns(spark, small_dir).collect()}
+    assert got == want
+
+
+def test_lateness_quantiles(spark, small_dir, m):
+    landed = {(f["source_prefix"], f["hour_path"], f["file_name"]): f["landed_at"] for f in m["files"]}
+    delays = {}
+    for r in m["rows"]:
+        arrived = landed.get((r["source_prefix"], r["hour_path"], r["file_name"]))
+        try:
+            changed = datetime.fromisoformat(r["op_ts"])
+        except (TypeError, ValueError):
+            continue
+        if arrived is not None:
+            delays.setdefault(r["source_name"], []).append((arrived.replace(tzinfo=None) - changed).total_seconds())
+    got = {r.source_name: r for r in approx.approx_lateness_quantiles(spark, small_dir).collect()}
+    assert got.keys() == delays.keys()
+    for source, values in delays.items():
+        values.sort()
+        for name, share in (("p50", 0.5), ("p95", 0.95), ("p99", 0.99)):
+            assert got[source][name] == pytest.approx(values[math.ceil(share * len(values)) - 1], abs=1e-6)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from tidemark.sources.config import load_specs, spec_frame
 
 FILE_ID = ("source_prefix", "hour_path", "file_name")
 
+log = logging.getLogger(__name__)
+
 
 def _files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "landed_files").select(
@@ -93,7 +97,10 @@ def folder_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 def skip_empty_hour(
     spark: SparkSession, base_dir: str, first_hour: str = FIRST_HOUR, last_hour: str = LAST_HOUR
 ) -> DataFrame:
-    """For every source and hour of the span: missing, empty or present."""
+    """For every source and hour of the span: missing, empty or present.
+
+    Logs a warning for each missing or empty hour.
+    """
     specs = load_specs(spark, base_dir)
     grid = spark.createDataFrame(
         [(s.name, s.prefix, h) for s in specs for h in hour_span(first_hour, last_hour)],
@@ -107,10 +114,14 @@ def skip_empty_hour(
         .when(F.coalesce("n_nonblank", F.lit(0)) == 0, "empty")
         .otherwise("present")
     )
-    return joined.select(
+    hours = cut_lineage(joined.select(
         "source_name", "hour_path", status.alias("status"), n_files.alias("n_files"),
         F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"),
-    )
+    ))
+    # At most one row per configured source and hour of the span.
+    for r in hours.where("status <> 'present'").orderBy("source_name", "hour_path").toLocalIterator():
+        log.warning("%s hour folder of %s at %s; skipped", r.status, r.source_name, r.hour_path)
+    return hours
 
 
 def reconcile_log_to_landing(spark: SparkSession, base_dir: str) -> DataFrame:

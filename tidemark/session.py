@@ -8,7 +8,6 @@ cluster never writes to a machine-local path.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -41,18 +40,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder for one run's intermediate or output tables.
+    """The path of a new folder for one run's intermediate or output tables; Spark creates it on writing.
 
     Uses ``tidemark.work.dir`` when set, otherwise a sub-folder of the shared
     checkpoint folder.
     """
     base = spark.conf.get(WORK_DIR_CONF, None) or checkpoint_root(spark)
-    path = f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
