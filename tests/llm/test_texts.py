@@ -32,6 +32,16 @@ def test_packed_ids_unpack_from_any_place(bits):
         assert token_file.unpack(packed, bits, start, stop).tolist() == ids[start:stop].tolist()
 
 
+def test_remembered_parts_equal_direct_encoding():
+    encoder = token_file.Encoder(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    rng, signs = random.Random(3), [" ", " ", "\n", "\t", "\r", "a", "B", "é", "1", "'s", "漢", "\0", ".", " w", "\x1c"]
+    texts = ODD + ["".join(rng.choices(signs, k=rng.randrange(60))) for _ in range(5000)]
+    for at in range(0, len(texts), 700):
+        part = texts[at : at + 700]
+        want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in part]
+        assert [ids.tolist() for ids in encoder.encode(part)] == want
+
+
 def test_token_table_equals_direct_encoding(spark, tmp_path):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     token_file.write_tokens(frame(spark, [*ODD, None]), str(tmp_path / "t"), path, 2)
