@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, pieces, quality_rules, simhash, suffix_dedup
+from tidemark.llm import decontamination, pieces, quality_rules, simhash, suffix_dedup, toxicity
 from tidemark.session import read_table, work_dir
 
 
 def quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the strict quality policy."""
-    return quality_rules.keep_good(docs)
+    return quality_rules.keep_good(docs, toxic=toxicity.learn(docs, read_table(spark, base_dir, "labels")))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

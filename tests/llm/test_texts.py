@@ -8,10 +8,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tidemark.llm import (
     decontamination, gated_model, language_model, license_scan, pieces, quality_model, quality_rules, token_file,
+    toxicity,
 )
 
 SCHEMA = "doc_id bigint, text string, n int, shingle int"
@@ -95,6 +97,17 @@ def test_rule_ledger_policies_and_ablations(spark):
     assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [0]
 
 
+def test_toxic_documents_of_every_language_are_found(spark):
+    folder = data_dir("sf0.1")
+    labels, docs = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("labels", "documents"))
+    held = docs.join(labels, "doc_id").where("doc_id % 5 = 0")
+    weights = toxicity.learn(docs, labels.where("doc_id % 5 != 0"))
+    judged = quality_rules.rule_ledger(held, toxic=weights).join(held, "doc_id").groupBy("lang", "toxic")
+    rates = {(r.lang, r.toxic): r.rate for r in judged.agg(F.avg(F.expr("int(toxicity > 0)")).alias("rate")).collect()}
+    assert {lang for lang, _ in rates} == {"de", "en", "es", "fr"}
+    assert all(rate >= 0.6 if toxic else rate <= 0.05 for (_, toxic), rate in rates.items())
+
+
 def test_quality_model_on_held_out_documents(spark):
     folder = data_dir("sf0.01")
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}

@@ -18,7 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.documents import WORD, load_documents
+from tidemark.llm.documents import WORD
+from tidemark.llm.toxicity import WordWeights, learn
+from tidemark.session import read_table
 
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 
@@ -40,18 +42,24 @@ RULES = {
     "shouting": "2 * n_upper_words > n_words",
     "word_length": "word_chars < 2 * n_words OR word_chars > 15 * n_words",
     "insults": "n_insults >= 2 AND 200 * n_insults >= n_words",
+    "toxic": "toxicity > 0",
 }
 
 #: Policy name and version -> the rules it applies.
 POLICIES = {
     "base/1": ("too_short", "repeated_windows"),
-    "strict/1": tuple(RULES),
+    "strict/1": tuple(RULES)[:7],
+    "strict/2": tuple(RULES)[:8],
 }
 
 MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper_words", "n_insults",
+    "toxicity",
 )
 
+#: Weights that find nothing toxic.
+NOT_LEARNED = WordWeights()
+
 
 def repeated_words(words: list[str]) -> int:
     """Words that lie in a 5-word window found at least twice in the text."""
@@ -73,8 +81,8 @@ def repeated_words(words: list[str]) -> int:
     return int((np.cumsum(depth) > 0).sum())
 
 
-def measure(text: str | None, insults: frozenset[bytes]) -> tuple[int, ...]:
-    """The MEASURES of one text."""
+def measure(text: str | None, insults: frozenset[bytes], toxic: WordWeights = NOT_LEARNED) -> tuple[int, ...]:
+    """The MEASURES of one text; ``toxicity`` is in thousandths of log-odds."""
     text = text or ""
     words = WORD.findall(text)
     lines = [line for line in text.split("\n") if WORD.search(line)]
@@ -85,16 +93,17 @@ def measure(text: str | None, insults: frozenset[bytes]) -> tuple[int, ...]:
     return (
         len(words), sum(map(len, words)), len(SYMBOLS.findall(text)), len(lines) - len(set(lines)),
         repeated_words(words), len(lines), sum(map(str.isupper, words)), found,
+        round(1000 * toxic.log_odds(text)),
     )
 
 
-def measures(text: str, insults: tuple[str, ...] = INSULTS):
+def measures(text: str, insults: tuple[str, ...] = INSULTS, toxic: WordWeights = NOT_LEARNED):
     """Column: a struct of the MEASURES of a text column."""
     listed = frozenset(word.encode() for word in insults)
 
     @F.pandas_udf(", ".join(f"{m} bigint" for m in MEASURES))
     def measured(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([measure(text, listed) for text in texts], columns=list(MEASURES))
+        return pd.DataFrame([measure(text, listed, toxic) for text in texts], columns=list(MEASURES))
 
     return measured(F.col(text))
 
@@ -108,9 +117,11 @@ def failure_bits(measured: str):
     return bits
 
 
-def rule_ledger(docs: DataFrame, insults: tuple[str, ...] = INSULTS) -> DataFrame:
+def rule_ledger(
+    docs: DataFrame, insults: tuple[str, ...] = INSULTS, toxic: WordWeights = NOT_LEARNED
+) -> DataFrame:
     """doc_id, the MEASURES, and ``failures``: the bits of the RULES the document fails."""
-    measured = docs.select("doc_id", measures("text", insults).alias("measured"))
+    measured = docs.select("doc_id", measures("text", insults, toxic).alias("measured"))
     return measured.select("doc_id", "measured.*", failure_bits("measured").alias("failures"))
 
 
@@ -145,17 +156,18 @@ def ablations(ledger: DataFrame, policy: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measurements and the strict policy's verdict for every document."""
-    ledger = rule_ledger(load_documents(spark, base_dir))
+    docs = read_table(spark, base_dir, "documents")
+    ledger = rule_ledger(docs, toxic=learn(docs, read_table(spark, base_dir, "labels")))
     return ledger.select(
-        "doc_id", *MEASURES[:5], (~passes("base/1")).alias("base_failed"), passes("strict/1").alias("kept"), "failures"
+        "doc_id", *MEASURES[:5], (~passes("base/1")).alias("base_failed"), passes("strict/2").alias("kept"), "failures"
     )
 
 
-def keep_good(docs: DataFrame, policy: str = "strict/1") -> DataFrame:
+def keep_good(docs: DataFrame, policy: str = "strict/2", toxic: WordWeights = NOT_LEARNED) -> DataFrame:
     """The rows whose own text passes the policy, with all their columns."""
     names = docs.columns
     measured = "_".join(["measured", *names])
-    judged = docs.withColumn(measured, measures("text"))
+    judged = docs.withColumn(measured, measures("text", toxic=toxic))
     return judged.where(failure_bits(measured).bitwiseAND(F.lit(policy_mask(policy))) == 0).select(
         *(F.col(f"`{name}`") for name in names)
     )
