@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -55,18 +56,18 @@ def test_token_table_equals_direct_encoding(spark, tmp_path):
     assert sorted(map(tuple, token_file.read_tokens(spark, str(tmp_path / "t")).collect())) == want
 
 
-def test_chunked_pieces_equal_whole_pieces_and_decode(spark):
+def test_pieces_equal_the_library_also_in_chunks_and_decode(spark):
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     r = random.Random(1)
     texts = ["".join(r.choice(["the ", "a", " ", "tion", "Z", "\n", "x" * 20]) for _ in range(n)) for n in (1, 300, 900)]
     texts += [*ODD, None, "abc" * 200]
-    model = pieces.load_model(path)
+    texts += ["information about 😀 common words " * 9, "aaaa  bb   " * 30]
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
     encoded = pieces.encode_documents(frame(spark, texts), path, chunk=50)
     for row in pieces.decode_documents(encoded, path).collect():
         text = texts[row.doc_id] or ""
         assert row.text == text
-        # Equal pieces may stand in another order at a chunk's edge, with the same total score.
-        assert sorted(row.ids) == sorted(model.encode(pieces.marked(text)).tolist())
+        assert row.ids == library.encode(text)
 
 
 def test_benchmark_items_are_found_inside_long_documents(spark):

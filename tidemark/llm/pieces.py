@@ -1,18 +1,15 @@
 """SentencePiece encoding and decoding of documents of any length.
 
-A text is cut into the pieces of a SentencePiece model so that the sum of the
-pieces' scores is the highest possible.  That search is a product of matrices
-over (max, +), and such products are associative: a giant document is split
-into chunks, each chunk yields the matrix of best scores from every entry state
-to every exit state, the matrices are combined in order, and then each chunk is
-traced back on its own, knowing its two boundary states.  A state is the number
-of characters by which a piece reaches over a chunk's edge.
-
-Of arrangements with the same best total, any may be returned.  Ids therefore
-need not be those of the library's own merge order for BPE models; they decode
-to the same text.  Characters outside the vocabulary become byte pieces.  Null and empty texts
+Every word is encoded as the model's own BPE rule asks: its characters are merged
+pair by pair, the pair whose piece has the highest score first and the leftmost
+of equals.  Scores are merge ranks, so their order counts and their sum means
+nothing.  No piece reaches across the start of a word, so a giant document is
+cut there into chunks, which are encoded wherever there is room.
+
+Characters outside the vocabulary become byte pieces.  Null and empty texts
 have no pieces (null decodes to the empty text).  A text that holds the model's
-own blank mark decodes it as a blank; everything else decodes to itself.
+own blank mark decodes it as a blank; everything else decodes to itself.  A
+giant text without blanks is one word and stays whole.
 """
 
 from __future__ import annotations
@@ -20,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -42,22 +40,16 @@ _models: dict = {}
 
 
 class PieceModel:
-    """Scores of a model's pieces, and the best segmentations by them."""
+    """A model's pieces, and the merging of words into them."""
 
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         every = range(model.vocab_size())
         special = {i for i in every if model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)}
         self.ids = {model.id_to_piece(i): i for i in every if i not in special}
-        lowest = min(score for i in self.ids.values() if (score := model.get_score(i)) > -1e8)
-        # Scores that can never win are raised to a floor, so that sums stay exact.  A weight too
-        # small to change the best total settles ties between different pieces.
-        self.scores = {
-            piece: max(model.get_score(i), 3 * lowest - 3) + 1e-5 * (i * i % 997) for piece, i in self.ids.items()
-        }
+        # Merges are taken from a heap, lowest number first.
+        self.order = {piece: -model.get_score(i) for piece, i in self.ids.items()}
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in every if model.is_byte(i)}
-        self.unknown = 3 * lowest - 10.0
-        self.reach = max(map(len, self.ids))
         self.one_word = not any(WORD_START.search(piece) for piece in self.ids)
         self.raw = [b""] * model.vocab_size()
         for piece, i in self.ids.items():
@@ -66,35 +58,34 @@ class PieceModel:
             self.raw[i] = bytes([byte])
         self.known: dict[str, bytes] = {}
 
-    def search(self, text: str, size: int) -> tuple[list[float], list[int]]:
-        """Best score of reaching every place, and the start of the last piece; pieces start before ``size``."""
-        end = min(len(text), size + self.reach - 1)
-        best, back = [0.0] + [-np.inf] * end, [0] * (end + 1)
-        scores, unknown = self.scores, self.unknown
-        for start in range(size):
-            here = best[start]
-            if here == -np.inf:
+    def merge(self, word: str) -> list[str]:
+        """The word's characters, merged into pieces in the model's order."""
+        size, order = len(word), self.order
+        # Where the piece that starts at a place stops (0: none starts there), and where the one before it starts.
+        stops, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        heap = [(order[pair], i, i + 2) for i in range(size - 1) if (pair := word[i : i + 2]) in order]
+        heapify(heap)
+        while heap:
+            _, start, stop = heappop(heap)
+            middle = stops[start]
+            if not middle or middle >= stop or stops[middle] != stop:
                 continue
-            for stop in range(start + 1, min(start + self.reach, end) + 1):
-                score = scores.get(text[start:stop])
-                if score is None:
-                    if stop > start + 1:
-                        continue
-                    score = unknown
-                if here + score > best[stop]:
-                    best[stop], back[stop] = here + score, start
-        return best, back
-
-    def trace(self, text: str) -> bytes:
-        """Piece ids of the best segmentation, as little-endian unsigned 32-bit integers."""
-        _, back = self.search(text, len(text))
-        found, stop = [], len(text)
-        while stop:
-            piece = text[back[stop] : stop]
+            stops[start], stops[middle] = stop, 0
+            if stop < size:
+                before[stop] = start
+                if (rank := order.get(word[start : stops[stop]])) is not None:
+                    heappush(heap, (rank, start, stops[stop]))
+            if start and (rank := order.get(word[before[start] : stop])) is not None:
+                heappush(heap, (rank, before[start], stop))
+        return [word[start:stop] for start, stop in enumerate(stops) if stop]
+
+    def word_ids(self, word: str) -> bytes:
+        """Piece ids of a word, as little-endian unsigned 32-bit integers."""
+        found: list[int] = []
+        for piece in self.merge(word):
             own = self.ids.get(piece)
-            found.append([own] if own is not None else [self.byte_ids[b] for b in piece.encode("utf-8", "replace")])
-            stop = back[stop]
-        return np.array([i for ids in reversed(found) for i in ids], "<u4").tobytes()
+            found.extend([own] if own is not None else [self.byte_ids[b] for b in piece.encode("utf-8", "replace")])
+        return np.array(found, "<u4").tobytes()
 
     def words(self, text: str) -> list[str]:
         return WORD_START.split(text) if self.one_word else [text]
@@ -107,7 +98,7 @@ class PieceModel:
         found = list(map(self.known.get, words))
         for i, ids in enumerate(found):
             if ids is None:
-                found[i] = ids = self.known.get(words[i]) or self.trace(words[i])
+                found[i] = ids = self.known.get(words[i]) or self.word_ids(words[i])
                 if len(words[i]) < 100:
                     self.known[words[i]] = ids
         return np.frombuffer(b"".join(found), "<u4")
@@ -116,28 +107,6 @@ class PieceModel:
         text = b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[1:]
 
-    def transfer(self, text: str, size: int) -> np.ndarray:
-        """Best scores from each entry state to each exit state of a chunk.
-
-        ``text`` is the chunk, of ``size`` characters, and what follows it as
-        far as a piece can reach.
-        """
-        matrix = np.full((self.reach, self.reach), -np.inf)
-        # Between two word starts every path is the same; only the chunk's ends depend on the states.
-        cuts = [m.start() for m in WORD_START.finditer(text[:size])] if self.one_word else []
-        cuts = [cut for cut in cuts if cut >= self.reach]
-        first, last = (cuts[0], cuts[-1]) if cuts else (size, size)
-        middle = sum(self.search(w, len(w))[0][-1] for w in self.words(text[first:last]) if w)
-        tail = self.search(text[last:], size - last)[0] if cuts else None
-        for entry in range(min(self.reach, size)):
-            head = self.search(text[entry:] if not cuts else text[entry:first], first - entry)[0]
-            if cuts:
-                ends = [head[-1] + middle + score for score in tail[size - last :]]
-            else:
-                ends = head[size - entry :]
-            matrix[entry, : len(ends)] = ends[: self.reach]
-        return matrix
-
 
 def load_model(path: str) -> PieceModel:
     return _models.get(path) or _models.setdefault(path, PieceModel(path))
@@ -148,19 +117,6 @@ def marked(text: str) -> str:
     return BLANK + text.replace(" ", BLANK) if text else ""
 
 
-def boundary_states(matrices: list[np.ndarray]) -> list[int]:
-    """Exit state of every chunk on the best path through all of them."""
-    reached, score = [], np.where(np.arange(len(matrices[0])) == 0, 0.0, -np.inf)
-    for matrix in matrices:
-        through = score[:, None] + matrix
-        reached.append(through.argmax(axis=0))
-        score = through.max(axis=0)
-    states = [0]
-    for origin in reversed(reached[1:]):
-        states.append(int(origin[states[-1]]))
-    return states[::-1]
-
-
 def _id_arrays(found: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, found)])
     flat = np.concatenate(found) if found else np.empty(0, "<u4")
@@ -180,43 +136,26 @@ def _encode_short(docs: DataFrame, model_file: str) -> DataFrame:
 
 def _encode_giant(docs: DataFrame, model_file: str, chunk: int) -> DataFrame:
     """Encode long documents chunk by chunk; chunks of one document may lie on any executor."""
-    reach = load_model(model_file).reach
-    whole = docs.select(
-        "doc_id", F.monotonically_increasing_id().alias("row"),
-        F.concat(F.lit(BLANK), F.translate("text", " ", BLANK)).alias("text"),
+    marks = F.concat(F.lit(BLANK), F.translate("text", " ", BLANK))
+    whole = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), marks.alias("text"))
+    # The first word start in every stretch of ``chunk`` characters but the first, if it has one.
+    heads = (
+        f"transform(sequence(1, length(text) DIV {chunk}),"
+        f" i -> split(substring(text, i * {chunk} + 1, {chunk}), '{WORD_START.pattern}', 2))"
     )
-    # The last chunk takes what is left, so no chunk is shorter than a piece's reach.
-    chunks = whole.select(
-        "doc_id", "row",
-        F.expr(f"posexplode(transform(sequence(0, greatest(length(text) DIV {chunk} - 1, 0)), i -> struct("
-               f"substring(text, i * {chunk} + 1, IF((i + 2) * {chunk} > length(text), length(text), {chunk} + {reach})) AS text,"
-               f"IF((i + 2) * {chunk} > length(text), length(text) - i * {chunk}, {chunk}) AS size))) AS (place, part)"),
-    ).select("doc_id", "row", "place", "part.*")
-
-    @F.pandas_udf("binary")
-    def transfers(texts, sizes):
-        model = load_model(model_file)
-        return pd.Series([model.transfer(t, n).tobytes() for t, n in zip(texts, sizes)])
-
-    @F.pandas_udf("array<int>")
-    def exits(matrices):
-        shape = (reach, reach)
-        return pd.Series([boundary_states([np.frombuffer(m).reshape(shape) for m in row]) for row in matrices])
+    cuts = f"filter(transform({heads}, (s, i) -> IF(size(s) = 2, (i + 1) * {chunk} + length(s[0]), 0)), c -> c > 0)"
+    edges = f"concat(array(0), {cuts}, array(length(text)))" if load_model(model_file).one_word else "array(0, length(text))"
+    chunks = whole.withColumn("edges", F.expr(edges)).select("doc_id", "row", F.expr(
+        "posexplode(transform(sequence(1, size(edges) - 1),"
+        " i -> substring(text, edges[i - 1] + 1, edges[i] - edges[i - 1]))) AS (place, part)"
+    ))
 
     @F.pandas_udf("array<int>")
-    def traced(texts, entries, stops):
+    def encoded(texts: pd.Series) -> pd.Series:
         model = load_model(model_file)
-        return pd.Series([model.encode(t[a:b]).astype(np.int32) for t, a, b in zip(texts, entries, stops)])
+        return pd.Series([model.encode(text).astype(np.int32) for text in texts], dtype=object)
 
-    in_order = F.transform(F.array_sort(F.collect_list(F.struct("place", "matrix"))), lambda x: x["matrix"])
-    states = (
-        chunks.select("row", "place", transfers("text", "size").alias("matrix"))
-        .groupBy("row").agg(in_order.alias("matrices"))
-        .select("row", exits("matrices").alias("exits"))
-    )
-    entry = F.when(F.col("place") > 0, F.get("exits", F.col("place") - 1)).otherwise(0)
-    stop = F.col("size") + F.get("exits", F.col("place"))
-    ids = chunks.join(states, "row").select("doc_id", "row", "place", traced("text", entry, stop).alias("ids"))
+    ids = chunks.repartition("row", "place").select("doc_id", "row", "place", encoded("part").alias("ids"))
     return ids.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"),
         F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("place", "ids"))), lambda x: x["ids"])).alias("ids"),
