@@ -36,6 +36,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_no`` that, with a non-null ``doc_id``, names each row: 0 where the id occurs once.
+
+    Rows that share an id are written out with their numbers, so that every later use sees the same ones.
+    """
+    shared = stored(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "shared-ids")
+    if shared.isEmpty():
+        return docs.withColumn("row_no", F.lit(0).cast("bigint"))
+    again = docs.join(shared, "doc_id").withColumn("row_no", F.monotonically_increasing_id() + 1)
+    alone = docs.join(shared, "doc_id", "left_anti").withColumn("row_no", F.lit(0).cast("bigint"))
+    return alone.unionByName(stored(again, "shared-id-rows"))
+
+
 def in_portions(columns: dict[str, list], weigh: str, most: int = BATCH_CHARS) -> Iterator[dict[str, list]]:
     """Cut a batch into runs of rows whose ``weigh`` column stays near ``most`` characters."""
     start, held = 0, 0

@@ -7,8 +7,8 @@ search extends a match word by word as long as a smaller doc_id has it too, and
 every stretch of at least WINDOW matching words is reported.
 
 Null texts have no words; texts of fewer than WINDOW words lose nothing; a
-passage repeated within one document only stays.  Ids should be unique: rows
-that share one lose the words found in any of them.
+passage repeated within one document only stays.  Null ids come first; rows that
+share an id are documents of their own, in a fixed order.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.documents import load_documents
 from tidemark.llm.passages import (
-    FOUND, NO_ID, anchored_runs, findings, flagged_runs, in_blocks, merge_parts, snippets, with_spans, without_copies,
+    FOUND, NO_ID, ROW, anchored_runs, findings, flagged_runs, in_blocks, merge_parts, owners, snippets, with_spans,
+    without_copies,
 )
 from tidemark.llm.suffix_dedup import suffix_array
 
@@ -123,8 +124,8 @@ def matched_windows(symbols: np.ndarray, begins: np.ndarray, ends: np.ndarray, d
     return np.cumsum(depth[:-1]) > 0
 
 
-def _word_runs(ids: list, texts: list) -> dict[str, np.ndarray]:
-    raw = [t.encode("utf-8", "replace") + b"\n" for t in texts]
+def _word_runs(portion: dict[str, list]) -> dict[str, np.ndarray]:
+    raw = [t.encode("utf-8", "replace") + b"\n" for t in portion["text"]]
     joined = b"".join(raw)
     blank = BLANKS[np.frombuffer(joined, np.uint8)]
     from_byte = np.flatnonzero(~blank & np.append(True, blank[:-1]))
@@ -135,7 +136,8 @@ def _word_runs(ids: list, texts: list) -> dict[str, np.ndarray]:
     start, count, anchor, row = anchored_runs(codes, ends, WINDOW, ANCHOR_WORDS)
     begin = from_byte[start]
     return {
-        "anchor": anchor, "doc_id": np.array(ids, np.int64)[row], "first": (start - np.append(0, ends)[row]).astype(np.int32),
+        "anchor": anchor, **{name: np.array(portion[name], np.int64)[row] for name in ROW},
+        "first": (start - np.append(0, ends)[row]).astype(np.int32),
         "starts": count.astype(np.int32), "from_byte": (begin - np.append(0, text_ends)[row]).astype(np.int32),
         "n_bytes": (to_byte[start + count + WINDOW - 2] - begin).astype(np.int32),
     }
@@ -150,8 +152,8 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         symbols = np.array([n for row in words for n in (*(known.setdefault(w, len(known) + 1) for w in row), 0)], np.int64)
         stops = np.cumsum([len(row) + 1 for row in words])
         begins = np.append(0, stops[:-1])
-        doc_id = block["doc_id"].to_numpy()
-        flags = matched_windows(symbols, begins, stops - 1, doc_id)
+        doc_id, row_no = (block[name].to_numpy() for name in ROW)
+        flags = matched_windows(symbols, begins, stops - 1, owners(block))
         row = np.repeat(np.arange(len(words)), stops - begins)
         inside = np.arange(len(symbols)) - begins[row]
         place = block["first"].to_numpy()[row] + inside
@@ -159,17 +161,17 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_ = np.flatnonzero(~flags & (inside < block["starts"].to_numpy()[row]) & block["split"].to_numpy()[row])
         copied = copies["first"].to_numpy()
         yield findings(
-            [(copies["doc_id"].to_numpy(), copied, copied + copies["starts"].to_numpy() - 1 + WINDOW),
-             (doc_id[at], start, stop + WINDOW)],
-            (doc_id[row[open_]], place[open_], place[open_] + WINDOW),
+            [(*(copies[name].to_numpy() for name in ROW), copied, copied + copies["starts"].to_numpy() - 1 + WINDOW),
+             (doc_id[at], row_no[at], start, stop + WINDOW)],
+            (doc_id[row[open_]], row_no[row[open_]], place[open_], place[open_] + WINDOW),
             [hashlib.sha256(b" ".join(words[r][i : i + WINDOW])).digest() for r, i in zip(row[open_].tolist(), inside[open_].tolist())],
         )
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:
-    """doc_id and ``spans``: the (start, stop) word ranges that an earlier document has too.
+    """doc_id, row_no and ``spans``: the (start, stop) word ranges that an earlier document has too.
 
-    ``docs`` has non-null ``doc_id`` and ``text``.
+    ``docs`` has non-null ``doc_id``, ``row_no`` and ``text``.
     """
     return merge_parts(snippets(docs, _word_runs).mapInArrow(_search, FOUND), within_documents=False)
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.documents import in_portions
+from tidemark.llm.documents import in_portions, numbered
 
 #: Snippets of one anchor that one task compares; more are split into parts.
 PART_SNIPPETS = 8_000
@@ -27,8 +27,11 @@ BLOCK_BYTES = 1_000_000
 #: Stands for a null id, so that every join keeps its rows.
 NO_ID = -(1 << 63)
 
-FOUND = "doc_id bigint, start int, stop int, string binary"
-RUNS = "anchor bigint, doc_id bigint, first int, starts int, from_byte int, n_bytes int"
+#: What names a row: ids may be null or repeated.
+ROW = ["doc_id", "row_no"]
+
+FOUND = "doc_id bigint, row_no bigint, start int, stop int, string binary"
+RUNS = "anchor bigint, doc_id bigint, row_no bigint, first int, starts int, from_byte int, n_bytes int"
 
 
 def anchored_runs(codes: np.ndarray, ends: np.ndarray, window: int, width: int) -> tuple[np.ndarray, ...]:
@@ -67,17 +70,17 @@ def anchored_runs(codes: np.ndarray, ends: np.ndarray, window: int, width: int)
     return starts, stops - starts, least[starts].view(np.int64), row
 
 
-def snippets(docs: DataFrame, find_runs: Callable[[list, list], dict[str, np.ndarray]]) -> DataFrame:
+def snippets(docs: DataFrame, find_runs: Callable[[dict[str, list]], dict[str, np.ndarray]]) -> DataFrame:
     """Snippets whose anchor occurs more than once, grouped by ``anchor`` and ``part`` and sorted by them.
 
-    ``docs`` has non-null ``doc_id`` and ``text``.  ``split`` tells whether the
+    ``docs`` has non-null ``doc_id``, ``row_no`` and ``text``.  ``split`` tells whether the
     anchor lies in several parts, whose results are still to be merged.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in in_portions(batch.to_pydict(), "text", 300_000) if batch.num_rows else ():
-                yield pa.RecordBatch.from_pydict(find_runs(portion["doc_id"], portion["text"]))
+                yield pa.RecordBatch.from_pydict(find_runs(portion))
 
     runs = docs.mapInArrow(run, RUNS)
     repeated = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
@@ -88,10 +91,10 @@ def with_texts(runs: DataFrame, docs: DataFrame) -> DataFrame:
     """Snippets of ``runs``, which also have ``n``, the number of runs of their anchor."""
     parts = F.ceil(F.col("n") / PART_SNIPPETS)
     return (
-        runs.join(docs, "doc_id")
+        runs.join(docs, ROW)
         .select(
-            "anchor", F.pmod(F.xxhash64("doc_id"), parts).cast("int").alias("part"), (parts > 1).alias("split"),
-            "doc_id", "first", "starts",
+            "anchor", F.pmod(F.xxhash64(*ROW), parts).cast("int").alias("part"), (parts > 1).alias("split"),
+            *ROW, "first", "starts",
             F.expr("substring(cast(text AS binary), from_byte + 1, n_bytes)").alias("snippet"),
         )
         .repartition("anchor", "part")
@@ -103,7 +106,7 @@ def in_blocks(batches: Iterator[pa.RecordBatch], least: int = BLOCK_BYTES) -> It
     """Regroup sorted snippets into blocks that hold every anchor's part whole, ordered by document and place."""
 
     def in_order(table: pa.Table) -> pa.Table:
-        return table.take(pa.array(np.lexsort((table["first"].to_numpy(), table["doc_id"].to_numpy()))))
+        return table.take(pa.array(np.lexsort([table[name].to_numpy() for name in ("first", "row_no", "doc_id")])))
 
     held = None
     for batch in batches:
@@ -120,70 +123,79 @@ def in_blocks(batches: Iterator[pa.RecordBatch], least: int = BLOCK_BYTES) -> It
         yield in_order(held)
 
 
+def owners(block: pa.Table) -> np.ndarray:
+    """Numbers the documents of an ordered block, one number per snippet."""
+    doc_id, row_no = (block[name].to_numpy() for name in ROW)
+    return np.cumsum(np.append(0, (doc_id[1:] != doc_id[:-1]) | (row_no[1:] != row_no[:-1])))[: len(doc_id)]
+
+
 def without_copies(block: pa.Table) -> tuple[pa.Table, pa.Table]:
     """The snippets of the first document that has each text, and those of later documents."""
     coded = block["snippet"].combine_chunks()
     coded = (coded.chunk(0) if isinstance(coded, pa.ChunkedArray) else coded).dictionary_encode()
-    which, doc_id = coded.indices.to_numpy(), block["doc_id"].to_numpy()
+    which, owner = coded.indices.to_numpy(), owners(block)
     highest = np.maximum.accumulate(which)
-    first_docs = doc_id[np.append(True, highest[1:] > highest[:-1])]
-    own = doc_id == first_docs[which]
+    first_docs = owner[np.append(True, highest[1:] > highest[:-1])]
+    own = owner == first_docs[which]
     return block.filter(pa.array(own)), block.filter(pa.array(~own))
 
 
 def merge_parts(found: DataFrame, within_documents: bool, finished: DataFrame | None = None) -> DataFrame:
-    """Spans of each document (``doc_id``, ``spans``) from the findings of all tasks.
+    """Spans of each document (``doc_id``, ``row_no``, ``spans``) from the findings of all tasks.
 
     ``found`` holds finished spans (``string`` null) and, for anchors in several
     parts, the windows not yet found elsewhere, with a ``string`` that tells
     them apart.  Equal strings are brought together in sorted lists, where a
     binary search gives each one's first place; the others are spans too, within
     the first one's document only if ``within_documents``.  ``finished`` holds
-    further spans (``doc_id``, ``start``, ``stop``) that have nothing to merge.
+    further spans (``doc_id``, ``row_no``, ``start``, ``stop``) that have nothing to merge.
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, last_doc = b"", 0
+        last, last_doc = b"", np.zeros(2, np.int64)
         for batch in batches:
             # Nulls sort first.  The mark behind each string keeps numpy from trimming zero bytes.
             done = batch.column("string").null_count
             keys = np.array([s + b"\1" for s in batch.column("string").slice(done).to_pylist()], np.bytes_)
             keep = np.ones(batch.num_rows, bool)
             if len(keys):
-                doc_id = batch.column("doc_id").to_numpy()[done:]
+                doc = np.column_stack([batch.column(name).to_numpy()[done:] for name in ROW])
                 first = np.searchsorted(keys, keys, side="left")
-                first_doc, is_first = doc_id[first], first == np.arange(len(keys))
+                first_doc, is_first = doc[first], first == np.arange(len(keys))
                 continued = keys == last
                 first_doc[continued], is_first[continued] = last_doc, False
-                keep[done:] = ~is_first if within_documents else doc_id != first_doc
+                keep[done:] = ~is_first if within_documents else (doc != first_doc).any(axis=1)
                 last, last_doc = keys[-1], first_doc[-1]
-            yield batch.select(["doc_id", "start", "stop"]).filter(pa.array(keep))
+            yield batch.select([*ROW, "start", "stop"]).filter(pa.array(keep))
 
-    meet = F.when(F.col("string").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.xxhash64("string"))
+    meet = F.when(F.col("string").isNull(), F.xxhash64(*ROW, "start")).otherwise(F.xxhash64("string"))
     in_order = found.withColumn("meet", meet).repartition("meet").sortWithinPartitions(
-        F.col("string").asc_nulls_first(), "doc_id", "start"
+        F.col("string").asc_nulls_first(), *ROW, "start"
+    )
+    spans = in_order.select(*ROW, "start", "stop", "string").mapInArrow(
+        merge, "doc_id bigint, row_no bigint, start int, stop int"
     )
-    spans = in_order.select("doc_id", "start", "stop", "string").mapInArrow(merge, "doc_id bigint, start int, stop int")
     if finished is not None:
         spans = spans.union(finished)
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    return spans.groupBy(*ROW).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
 def findings(finished: list[tuple], open_: tuple, strings: list[bytes]) -> pa.RecordBatch:
-    """A batch of FOUND from (doc_id, start, stop) arrays of finished spans and of open windows."""
-    doc_id, start, stop = (np.concatenate(part) for part in zip(*finished, open_))
+    """A batch of FOUND from (doc_id, row_no, start, stop) arrays of finished spans and of open windows."""
+    doc_id, row_no, start, stop = (np.concatenate(part) for part in zip(*finished, open_))
     return pa.RecordBatch.from_arrays([
-        pa.array(doc_id.astype(np.int64)), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)),
+        pa.array(doc_id.astype(np.int64)), pa.array(row_no.astype(np.int64)),
+        pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)),
         pa.array([None] * (len(doc_id) - len(strings)) + strings, pa.binary()),
-    ], ["doc_id", "start", "stop", "string"])
+    ], [*ROW, "start", "stop", "string"])
 
 
 def with_spans(docs: DataFrame, find_spans: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows of ``docs`` with their ``spans``, null where nothing repeats; ``doc_id`` and ``text`` lose their nulls."""
-    docs = docs.withColumns({
+    docs = numbered(docs.withColumns({
         "doc_id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)), "text": F.coalesce("text", F.lit("")),
-    })
-    return docs.join(find_spans(docs.select("doc_id", "text")), "doc_id", "left")
+    }))
+    return docs.join(find_spans(docs.select(*ROW, "text")), ROW, "left")
 
 
 def joined_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -21,12 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.documents import load_documents, stored
+from tidemark.llm.documents import load_documents, numbered, stored
 from tidemark.session import cut_lineage
 
 #: Words per shingle, and the most bits in which linked fingerprints differ.
 SHINGLE_WORDS = 3
 MOST_BITS = 3
+#: Stands for a null id.
+LAST_ID = (1 << 63) - 1
 
 
 def fingerprint(text: str | None, width: int = SHINGLE_WORDS) -> int:
@@ -101,6 +103,9 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The first document of every near-duplicate group, with all its columns."""
-    groups = near_duplicate_groups(docs)
-    dropped = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(*(F.col(f"`{name}`") for name in docs.columns))
+    whole = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("whole")
+    # Null ids come last here: a group keeps a document that can be named, if it has one.
+    rows = numbered(docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)).alias("doc_id"), whole))
+    groups = near_duplicate_groups(rows.select(F.struct("doc_id", "row_no").alias("doc_id"), "whole.text"))
+    dropped = stored(groups.where("doc_id != component_id").select("doc_id.*"), "near-duplicates")
+    return rows.join(dropped, ["doc_id", "row_no"], "left_anti").select("whole.*")

@@ -9,8 +9,8 @@ the strings it saw first; those lists are merged in key order and a binary
 search finds each string's first place.
 
 Null texts are empty; texts shorter than LENGTH lose nothing; of equal strings
-the one in the smallest doc_id stays, and within a document the earliest.  Ids
-should be unique: rows that share one lose the spans found in any of them.
+the one in the smallest doc_id stays, and within a document the earliest.  Null
+ids come first; rows that share an id are documents of their own, in a fixed order.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.documents import load_documents, map_texts
 from tidemark.llm.passages import (
-    FOUND, NO_ID, anchored_runs, findings, flagged_runs, in_blocks, joined_bytes, merge_parts, with_spans, with_texts,
+    FOUND, NO_ID, ROW, anchored_runs, findings, flagged_runs, in_blocks, joined_bytes, merge_parts, with_spans, with_texts,
 )
 
 #: Bytes a repeated string must have.
@@ -143,7 +143,7 @@ def _byte_runs(portion: dict[str, list]) -> dict[str, np.ndarray | list]:
     digests = [xxhash.xxh3_64_digest(joined[i:j]) for i, j in zip(start.tolist(), stop.tolist())]
     return {
         "anchor": anchor, "digest": np.frombuffer(b"".join(digests), np.int64),
-        "doc_id": np.array(portion["doc_id"], np.int64)[row],
+        **{name: np.array(portion[name], np.int64)[row] for name in ROW},
         "first": (start - np.append(0, ends)[row]).astype(np.int32), "starts": count.astype(np.int32),
     }
 
@@ -156,30 +156,31 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = np.repeat(np.arange(len(ends)), ends - begins)
         inside = np.arange(len(text)) - begins[row]
         repeated, first = repeated_starts(text, begins, inside < block["starts"].to_numpy()[row])
-        doc_id, place = block["doc_id"].to_numpy(), block["first"].to_numpy()[row] + inside
+        doc_id, row_no, place = *(block[name].to_numpy() for name in ROW), block["first"].to_numpy()[row] + inside
         at, start, stop = flagged_runs(repeated, row, place)
         open_ = np.flatnonzero(first & block["split"].to_numpy()[row])
         raw = text.tobytes()
         yield findings(
-            [(doc_id[at], start, stop + LENGTH)],
-            (doc_id[row[open_]], place[open_], place[open_] + LENGTH),
+            [(doc_id[at], row_no[at], start, stop + LENGTH)],
+            (doc_id[row[open_]], row_no[row[open_]], place[open_], place[open_] + LENGTH),
             [raw[i : i + LENGTH] for i in open_.tolist()],
         )
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """doc_id and ``spans``: the (start, stop) byte ranges covered by strings that also start earlier.
+    """doc_id, row_no and ``spans``: the (start, stop) byte ranges covered by strings that also start earlier.
 
-    ``docs`` has non-null ``doc_id`` and ``text``.
+    ``docs`` has non-null ``doc_id``, ``row_no`` and ``text``.
     """
-    runs = map_texts(docs, _byte_runs, "anchor bigint, digest bigint, doc_id bigint, first int, starts int", most=300_000)
+    schema = "anchor bigint, digest bigint, doc_id bigint, row_no bigint, first int, starts int"
+    runs = map_texts(docs, _byte_runs, schema, most=300_000)
     repeated = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    equal = Window.partitionBy("anchor", "digest").orderBy("doc_id", "first")
+    equal = Window.partitionBy("anchor", "digest").orderBy(*ROW, "first")
     placed = runs.join(repeated, "anchor").withColumn("place", F.row_number().over(equal))
     # All strings of a later copy start earlier too.  An anchor with one text only has nothing else to compare:
     # a string that a text repeats within itself brings its anchor again, and with it another run.
     copies = placed.where("place > 1").selectExpr(
-        "doc_id", "first AS start", f"first + starts + {LENGTH - 1} AS stop"
+        *ROW, "first AS start", f"first + starts + {LENGTH - 1} AS stop"
     )
     differing = (
         placed.where("place = 1")
@@ -231,7 +232,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         ], dtype=object)
 
     names = [name for name in docs.columns if name not in ("doc_id", "text")]
-    rest = F.struct(*(F.col(f"`{name}`") for name in names)) if names else F.lit(None)
+    rest = F.struct(*(F.col(f"`{name}`") for name in names)) if names else F.lit(None).cast("int")
     cleaned = with_spans(docs.select("doc_id", "text", rest.alias("rest")), repeated_spans).select(
         F.expr(f"nullif(doc_id, {NO_ID}L)").alias("doc_id"), cut("text", "spans").alias("text"), "rest"
     )
