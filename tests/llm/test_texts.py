@@ -85,6 +85,16 @@ def test_notices_are_found_wherever_they_stand(spark):
     assert {(r.doc_id, r.license) for r in found} == {(k, "MIT") for k in range(9)}
 
 
+def test_short_phrases_headers_and_whole_texts_are_found_under_their_own_license(spark):
+    known = license_scan.known_templates()
+    texts = [f"Some words before it. {text} And some after it." for _, text in known]
+    texts += [license_scan.NOTICES["GPL-2.0"] + " x y z " + license_scan.NOTICES["GPL-3.0"], "small rights reserved"]
+    found = {}
+    for row in license_scan.scan_notices(frame(spark, texts)).collect():
+        found.setdefault(row.doc_id, set()).add(row.license)
+    assert all(name in found[i] for i, (name, _) in enumerate(known)) and len(found) == len(known) + 1
+
+
 def test_rule_ledger_policies_and_ablations(spark):
     good = " ".join(f"word{i}" for i in range(30))
     docs = frame(spark, [good, "few words", None, "a b c d e " * 4, good + " ###" * 9])

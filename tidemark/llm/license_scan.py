@@ -1,28 +1,35 @@
-"""Finds licence notices in documents, with DataFrame functions only.
+"""Finds licence notices, file headers and licence texts in documents, with DataFrame functions only.
 
 A document is cut into windows of four consecutive shingles, which overlap in
-their words.  A notice inside the document fills at least a quarter of some
-window, so with 24 MinHash bands of one row a window meets the notice's
-template with probability 1 - (3/4)^24 = 99.9 % or more.  Matches are verified
-by exact containment of the template's shingles.
+their words.  A short notice inside the document fills at least a quarter of
+some window, so with 24 MinHash bands of one row a window meets the notice's
+template with probability 1 - (3/4)^24 = 99.9 % or more.  Of a long text every
+band's smallest shingle lies in a window of the text's own shingles, which meets
+the template whenever the document has that shingle.  Matches are verified by
+exact containment of the template's shingles.  A template of fewer words than a
+shingle is a single shingle of its own length.
 
-Null and short texts hold no notice; a document with several notices gets a
+Null and short texts hold no notice; a document with several licences gets a
 row for each.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from functools import reduce
+from importlib import resources
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.documents import load_documents, stored
-from tidemark.llm.shingles import MEMBERS, shingle_sets, shingle_windows, verify_containment
+from tidemark.llm.shingles import MEMBERS, WIDTH, shingle_rows, shingle_sets, shingle_windows
 
 #: Licence -> the wording of its short notice.
 NOTICES = {
+    "All-Rights-Reserved": "All rights reserved.",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -43,18 +50,58 @@ def _signature(members: list, band):
     return F.least(*(F.when(F.col(m).isNotNull(), F.xxhash64(m, band)) for m in members))
 
 
-def scan_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, least: float = LEAST_SHARE) -> DataFrame:
-    """(doc_id, license, containment) for every notice of which a document holds ``least`` or more."""
+def known_templates() -> list[tuple[str, str]]:
+    """(licence, text) of the short notices, and of the headers and texts in the folder ``licenses``."""
+    files = sorted((resources.files("tidemark.llm") / "licenses").iterdir(), key=lambda file: file.name)
+    texts = [(re.sub(r"(\.header)?\.txt$", "", f.name), f.read_text("utf-8")) for f in files if f.name.endswith(".txt")]
+    return [*NOTICES.items(), *texts]
+
+
+def _phrases(docs: DataFrame, phrases: list[tuple[str, list[str]]]) -> DataFrame:
+    """(doc_id, license, containment) of the phrases, given as lists of words, that stand in a document."""
+    sign = r"[\p{L}\p{N}]"
+    found = (
+        F.when(F.col("text").rlike(f"(?iu)(?<!{sign}){rf'[^\p{{L}}\p{{N}}]+'.join(words)}(?!{sign})"), F.lit(name))
+        for name, words in phrases
+    )
+    hits = F.explode(F.array_compact(F.array(F.lit(None).cast("string"), *found))).alias("license")
+    return docs.select("doc_id", hits).withColumn("containment", F.lit(1.0))
+
+
+def _best_matches(pairs: DataFrame, docs: DataFrame, templates: DataFrame, least: float) -> DataFrame:
+    """(doc_id, license, containment) of the candidate pairs that hold."""
+    held = shingle_rows(docs.join(pairs.select("doc_id").distinct(), "doc_id"))
+    wanted = templates.select("template", "license", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    matches = (
+        held.join(wanted, "shingle")
+        .groupBy("doc_id", "template", "license", "n").agg(F.collect_set("shingle").alias("found"))
+        .where(F.size("found") >= least * F.col("n"))
+        .join(pairs, ["doc_id", "template"], "left_semi")
+        .withColumn("containment", F.size("found") / F.col("n"))
+    )
+    return matches.select("doc_id", "license", "containment")
+
+
+def scan_notices(
+    docs: DataFrame, known: Iterable[tuple[str, str]] | None = None, least: float = LEAST_SHARE
+) -> DataFrame:
+    """(doc_id, license, containment) for every licence of which a document holds ``least`` of a template or more."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    templates = shingle_sets(spark.createDataFrame(list(notices.items()), "license string, text string"), "license")
+    rows = [(name, text, re.findall(r"[^\W_]+", text.lower())) for name, text in known or known_templates()]
+    phrases = [(name, words) for name, _, words in rows if 0 < len(words) < WIDTH]
+    texts = spark.createDataFrame(
+        [(i, name, text) for i, (name, text, words) in enumerate(rows) if len(words) >= WIDTH],
+        "template int, license string, text string",
+    )
+    templates = stored(shingle_sets(texts, "template").join(texts.drop("text"), "template"), "license-templates")
     bands = F.explode(F.sequence(F.lit(1), F.lit(BANDS))).alias("band")
     minima = (
-        templates.select("license", bands, "shingles")
-        .select("license", "band", F.explode("shingles").alias("shingle"))
-        .groupBy("license", "band")
+        templates.select("template", bands, "shingles")
+        .select("template", "band", F.explode("shingles").alias("shingle"))
+        .groupBy("template", "band")
         .agg(F.min(F.struct(F.xxhash64("shingle", "band").alias("signature"), "shingle")).alias("least"))
-        .select("license", "band", "least.*")
+        .select("template", "band", "least.*")
     )
     # Equal minima come from the same shingle, so only windows that hold a
     # template's minimal shingle can meet it in a band.  There are at most
@@ -66,10 +113,13 @@ def scan_notices(docs: DataFrame, notices: dict[str, str] = NOTICES, least: floa
         .select("doc_id", *MEMBERS, bands)
         .select("doc_id", "band", _signature(MEMBERS, F.col("band")).alias("signature"))
         .join(minima, ["band", "signature"])
-        .select("doc_id", "license")
+        .select("doc_id", "template")
         .distinct()
     )
-    return verify_containment(stored(pairs, "notice-candidates"), docs, templates, "license", least)
+    matches = _best_matches(stored(pairs, "notice-candidates"), docs, templates, least)
+    return matches.unionByName(_phrases(docs, phrases)).groupBy("doc_id", "license").agg(
+        F.max("containment").alias("containment")
+    )
 
 
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
