@@ -92,7 +92,7 @@ def test_short_phrases_headers_and_whole_texts_are_found_under_their_own_license
     found = {}
     for row in license_scan.scan_notices(frame(spark, texts)).collect():
         found.setdefault(row.doc_id, set()).add(row.license)
-    assert all(name in found[i] for i, (name, _) in enumerate(known)) and len(found) == len(known) + 1
+    assert found == {i: {name} for i, (name, _) in enumerate(known)} | {len(known): {"GPL-2.0", "GPL-3.0"}}
 
 
 def test_rule_ledger_policies_and_ablations(spark):

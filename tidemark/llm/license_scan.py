@@ -9,6 +9,10 @@ the template whenever the document has that shingle.  Matches are verified by
 exact containment of the template's shingles.  A template of fewer words than a
 shingle is a single shingle of its own length.
 
+Licences share much of their wording.  A template whose shingles found in the
+document all belong to another licence's match too is dropped if that match has
+more of them, or as many and a higher containment.
+
 Null and short texts hold no notice; a document with several licences gets a
 row for each.
 """
@@ -69,7 +73,7 @@ def _phrases(docs: DataFrame, phrases: list[tuple[str, list[str]]]) -> DataFrame
 
 
 def _best_matches(pairs: DataFrame, docs: DataFrame, templates: DataFrame, least: float) -> DataFrame:
-    """(doc_id, license, containment) of the candidate pairs that hold."""
+    """(doc_id, license, containment) of the candidate pairs that hold, without those another licence explains."""
     held = shingle_rows(docs.join(pairs.select("doc_id").distinct(), "doc_id"))
     wanted = templates.select("template", "license", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     matches = (
@@ -79,7 +83,15 @@ def _best_matches(pairs: DataFrame, docs: DataFrame, templates: DataFrame, least
         .join(pairs, ["doc_id", "template"], "left_semi")
         .withColumn("containment", F.size("found") / F.col("n"))
     )
-    return matches.select("doc_id", "license", "containment")
+    explained = (
+        "o.license != m.license AND size(array_except(m.found, o.found)) = 0"
+        " AND (size(o.found) > size(m.found) OR o.containment > m.containment)"
+    )
+    return (
+        matches.groupBy("doc_id").agg(F.collect_list(F.struct("license", "containment", "found")).alias("matches"))
+        .select("doc_id", F.expr(f"inline(filter(matches, m -> NOT exists(matches, o -> {explained})))"))
+        .select("doc_id", "license", "containment")
+    )
 
 
 def scan_notices(
