@@ -16,10 +16,11 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,12 +31,25 @@ from tidemark.session import work_dir
 BLOCK_IDS = 1 << 20
 #: Texts between blanks whose ids a worker remembers.
 MEMORY = 1_000_000
-BLOCKS = (
-    "shard int, block int, first bigint, bits int, n_ids bigint, doc_ids array<bigint>, ends array<bigint>, payload binary"
-)
-#: A blank or line feed next to other white space, or at the start.
-LOOSE = re.compile(r"[ \n](?<!\S[ \n])|\n(?=\s)")
+#: White space that keeps a text from being cut at every blank and line feed.
+DOUBLE = ("  ", " \n", "\n ", "\n\n")
+OTHER_SPACE = re.compile(r"[^\S \n]")
 CUT = re.compile(r"(?<=\S) ")
+#: A mark between a letter and white space, which a tokenizer parts from the letter.
+ENDINGS = ".,;:!?"
+ENDED = rf"(\pL)([{ENDINGS}])(\s|\z)"
+
+
+class ByteLetters(dict):
+    """The letters that stand for a character's UTF-8 bytes in a byte-level vocabulary, for ``str.translate``."""
+
+    def __missing__(self, code: int) -> str:
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        ((letters, _),) = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code))
+        self[code] = letters
+        return letters
+
 
 _encoders: dict = {}
 
@@ -65,59 +79,97 @@ class Encoder:
 
     Such a tokenizer never joins a blank, or a lone line feed, to the text
     before it, so the parts of a text between them are encoded once and
-    remembered.  A part stands for itself after a blank; ``\\0`` in front
-    stands for a line feed instead.
+    remembered.  A part stands for itself after a blank; ``\\0`` in front stands
+    for a line feed instead, ``\\1`` for nothing.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
         size = self.tokenizer.get_vocab_size()
         self.bits = max(1, (size - 1).bit_length())
         self.starts = np.array([(self.tokenizer.id_to_token(i) or "")[:1] in ("\u0120", "\u010a") for i in range(size)])
-        self.known: dict[str, bytes] = {}
-
-    def _each(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        self.known: dict[str, bytes] = dict(zip(["\1" + mark for mark in ENDINGS], self._each(list(ENDINGS))))
+        self.letters = ByteLetters({ord(" "): " "})
+        # For words of letters only, which need no search for their parts.
+        self.by_word = Tokenizer.from_file(path)
+        self.by_word.pre_tokenizer = WhitespaceSplit()
+
+    def _each(self, texts: list[str], tokenizer=None) -> list[bytes]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, "<u4").tobytes() for encoding in found]
 
+    def _encode_joined(self, blocks: list[list[str]], texts: list[str], tokenizer=None) -> list[str]:
+        """Encode parts that were joined to texts, told apart by their first tokens; returns those that can't be."""
+        rest = []
+        for block, raw in zip(blocks, self._each(texts, tokenizer)):
+            cuts = (np.flatnonzero(self.starts[np.frombuffer(raw, "<u4")]) * 4).tolist()
+            if len(cuts) == len(block):
+                self.known.update(zip(block, map(raw.__getitem__, map(slice, cuts, [*cuts[1:], len(raw)]))))
+            else:
+                rest += block
+        return rest
+
     def _learn(self, parts: list[str]) -> None:
-        """Encode new parts, most of them joined to one text and told apart by their first tokens."""
-        blocks, rest = [], []
-        for i in range(0, len(parts), 1000):
-            block = parts[i : i + 1000]
+        """Encode new parts, most of them joined to one text."""
+        new = set(parts).difference(self.known)
+        words = [part for part in new if part.isalpha()]
+        blocks = [words[i : i + 1000] for i in range(0, len(words), 1000)]
+        texts = ["\u0120" + " ".join(block).translate(self.letters).replace(" ", " \u0120") for block in blocks]
+        rest = self._encode_joined(blocks, texts, self.by_word)
+        others = list(new.difference(words))
+        blocks, texts = [], []
+        for i in range(0, len(others), 1000):
+            block = others[i : i + 1000]
             text = (" " + " ".join(block)).replace(" \0", "\n")
             # Only parts that are free of white space come back whole.
             if text.split() == [part.lstrip("\0") for part in block]:
-                blocks.append((block, text))
-            else:
-                rest += block
-        for (block, _), raw in zip(blocks, self._each([text for _, text in blocks])):
-            cuts = (np.flatnonzero(self.starts[np.frombuffer(raw, "<u4")]) * 4).tolist()
-            if len(cuts) == len(block):
-                self.known.update(zip(block, map(raw.__getitem__, map(slice, cuts, [*cuts[1:], len(raw)]))))
+                blocks.append(block)
+                texts.append(text)
             else:
                 rest += block
+        rest += self._encode_joined(blocks, texts)
         self.known.update(zip(rest, self._each([("\n" + p[1:] if p[:1] == "\0" else " " + p) for p in rest])))
 
+    def _simple(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of texts whose white space is single blanks and line feeds, each between other characters."""
+        # A line feed goes in front of each text, so that its first part is like any other line's.
+        marked = pc.replace_substring_regex(pa.array(["\n" + text for text in texts], pa.string()), ENDED, "\\1 \1\\2\\3")
+        marked = pc.replace_substring(marked, "\n", " \0")
+        words = pc.split_pattern(marked, " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct)
+        raw = list(map(self.known.__getitem__, distinct))
+        lengths = np.fromiter(map(len, raw), np.int64, len(raw)) // 4
+        code = coded.indices.to_numpy()
+        length, stop = lengths[code], np.cumsum(lengths[code])
+        shift = (np.cumsum(lengths) - lengths)[code] - stop + length
+        ids = np.frombuffer(b"".join(raw), "<u4")[np.repeat(shift, length) + np.arange(stop[-1])]
+        ends = stop[words.offsets.to_numpy()[1:] - 1].tolist()
+        # Each text begins with an empty part, which has the id of a blank, and the line feed.
+        return [ids[start + 2 : end] for start, end in zip([0, *ends], ends)]
+
+    def _spaced(self, text: str) -> np.ndarray:
+        """Ids of a text with other white space, cut at the blanks behind words."""
+        first, *rest = CUT.split(text)
+        self._learn(rest)
+        return np.frombuffer(self._each([first])[0] + b"".join(map(self.known.__getitem__, rest)), "<u4")
+
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        parts = [
-            [t or ""] if not t or "\0" in t else CUT.split(t) if LOOSE.search(t) else t.replace("\n", " \0").split(" ") for t in texts
-        ]
         if len(self.known) > MEMORY:
-            self.known.clear()
-        flat = list(chain.from_iterable(row[1:] for row in parts))
-        self._learn(list(set(flat).difference(self.known)))
-        coded = list(map(self.known.__getitem__, flat))
-        out, start = [], 0
-        # A text's first part has no blank before it and is encoded anew.
-        for first, row in zip(self._each([row[0] for row in parts]), parts):
-            stop = start + len(row) - 1
-            out.append(np.frombuffer(first + b"".join(coded[start:stop]), "<u4"))
-            start = stop
-        return out
+            # Frequent parts were met early, so the later half goes.
+            self.known = dict(islice(self.known.items(), MEMORY // 2))
+        texts = [text or "" for text in texts]
+        simple = [
+            text != "" and "\0" not in text and "\1" not in text and not text[0].isspace() and not text[-1].isspace()
+            and not any(pair in text for pair in DOUBLE) and not OTHER_SPACE.search(text) for text in texts
+        ]
+        found = iter(self._simple(list(compress(texts, simple))) if any(simple) else ())
+        return [next(found) if easy else self._spaced(text) for text, easy in zip(texts, simple)]
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
