@@ -142,12 +142,51 @@ def test_word_scores_equal_direct_counts_and_network_learns(spark):
 
 
 def test_network_gives_a_probability_distribution():
-    model = gated_model.new_model(np.arange(gated_model.WORDS, dtype=float))
-    texts = [np.array([5, w, gated_model.END], np.int16) for w in range(gated_model.WORDS)]
-    both = [np.array([5, w], np.int16) for w in range(gated_model.WORDS)]
-    one = gated_model.run(model, [np.array([5], np.int16)])[0]
-    assert np.exp(gated_model.run(model, both) - one).sum() == pytest.approx(1, abs=1e-3)
-    assert (gated_model.run(model, texts) < 0).all()
+    n = 36
+    model = gated_model.new_model(np.arange(n, dtype=float))
+    model["classes"] += np.linspace(-1, 1, model["classes"].size).reshape(model["classes"].shape)
+    pairs = np.array([[5, w] for w in range(n)]).ravel()
+    logs = gated_model.run(model, pairs, np.arange(2, 2 * n + 1, 2))
+    assert np.exp(logs[1::2]).sum() == pytest.approx(1, abs=1e-3)
+    assert np.ptp(logs[::2]) < 1e-5
+
+
+def test_network_gradients_equal_small_differences():
+    rng = np.random.default_rng(2)
+    model = {name: rng.standard_normal(value.shape) * 0.3 for name, value in gated_model.new_model(np.ones(9)).items()}
+    before, words = rng.integers(0, 9, (6, 4)), rng.integers(0, 9, (6, 4))
+    words[4:, 3] = -1
+    start = rng.standard_normal((4, gated_model.STATE)).astype(np.float32)
+
+    def mean_loss():
+        logs, _, _ = gated_model._window(model, before, words, start, False)
+        return -logs[words >= 0].astype(np.float64).mean()
+
+    grads = gated_model._window(model, before, words, start, True)[2]
+    for name, value in model.items():
+        for at in rng.integers(0, value.size, 5):
+            place, step = np.unravel_index(at, value.shape), 1e-2
+            value[place] += step
+            above = mean_loss()
+            value[place] -= 2 * step
+            below = mean_loss()
+            value[place] += step
+            assert grads[name][place] == pytest.approx((above - below) / (2 * step), abs=2e-4), name
+
+
+def test_a_text_has_the_same_score_alone_and_beside_others():
+    rng = np.random.default_rng(3)
+    model = gated_model.new_model(np.ones(25))
+    texts = [rng.integers(2, 25, n) for n in (1, 5000, 3, 40, 700)]
+    together = gated_model.run(model, np.concatenate(texts), np.cumsum([len(t) for t in texts]))
+    alone = [gated_model.run(model, text, np.array([len(text)])) for text in texts]
+    assert together == pytest.approx(np.concatenate(alone), abs=1e-3)
+
+
+def test_network_beats_word_counts_on_held_out_documents(spark):
+    held_out = language_model.text_scores(spark, data_dir("sf0.01")).where("held_out")
+    base, score = held_out.selectExpr("sum(base_score)", "sum(score)").first()
+    assert base < score < 0
 
 
 def test_empty_tables(spark):

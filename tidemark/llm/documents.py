@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from tidemark.session import read_table, work_dir
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 WORD_BYTES = re.compile(rb"[^\x20\x09-\x0D]+")
 
+#: Words whose encoding a Python worker still remembers after a task.
+REMEMBERED = 100_000
+
 #: Characters of text handed to a batch function at once, unless one text is longer.
 BATCH_CHARS = 4_000_000
 
@@ -82,6 +86,12 @@ def map_texts(
     return docs.mapInArrow(run, schema)
 
 
+def first_words(known: dict, most: int = REMEMBERED) -> dict:
+    """The words met first, which hold most of the frequent ones; workers live on after a task and must not keep all."""
+    pa.default_memory_pool().release_unused()
+    return dict(islice(known.items(), most))
+
+
 def remainder(column: str, divisor: int):
     """crc32 of the column's text, modulo ``divisor``: a reproducible split of the documents."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor

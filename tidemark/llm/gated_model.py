@@ -3,7 +3,10 @@
 The output softmax is factored into classes: a word's probability is that of
 its class times that of the word within the class.  Documents run side by side
 in lanes; a lane's state is carried from window to window until the document
-ends, so a text is scored whole, and training backpropagates within windows.
+ends, so a text is scored whole.  Only the current window of every lane is laid
+out, and windows grow longer as lanes run out, so one very long text takes no
+more memory than many short ones.  Training backpropagates within windows, and
+cuts long texts into stretches that run side by side.
 """
 
 from __future__ import annotations
@@ -14,46 +17,59 @@ import numpy as np
 
 #: Word numbers: 0 stands for all words outside the vocabulary, 1 ends a text.
 OTHER, END = 0, 1
-CLASSES, MEMBERS = 32, 32
-WORDS = CLASSES * MEMBERS
 STATE = 16
 WINDOW = 16
 LANES = 768
-RATE = 0.05
+#: Words of a text that training runs through in one go.
+STRETCH = 1_000
+RATE = 0.1
+#: Sum of squared gradients to start from: it keeps the first steps small.
+CAUTION = 1e-7
 
 
 def new_model(counts: np.ndarray, seed: int = 7) -> dict[str, np.ndarray]:
-    """A network that starts out with the words' overall frequencies; ``counts`` by word number."""
-    rng = np.random.default_rng(seed)
+    """A network that starts out with the words' overall frequencies.
+
+    ``counts`` are by word number; there must be a square number of them, as
+    there are as many classes as words in a class.
+    """
+    rng, side = np.random.default_rng(seed), round(len(counts) ** 0.5)
 
     def small(*shape: int) -> np.ndarray:
         return (rng.standard_normal(shape) * 0.1).astype(np.float32)
 
-    share = np.log((counts + 0.1) / (counts + 0.1).sum()).reshape(CLASSES, MEMBERS)
+    share = np.log((counts + 0.1) / (counts + 0.1).sum()).reshape(side, side)
     total = np.logaddexp.reduce(share, axis=1)
     return {
-        "inputs": small(WORDS, 3 * STATE), "state": small(STATE, 3 * STATE),
-        "classes": small(STATE, CLASSES) * 0, "class_bias": total.astype(np.float32),
-        "members": small(CLASSES, STATE, MEMBERS) * 0, "member_bias": (share - total[:, None]).astype(np.float32),
+        "inputs": small(len(counts), 3 * STATE), "state": small(STATE, 3 * STATE),
+        "classes": small(STATE, side) * 0, "class_bias": total.astype(np.float32),
+        "members": small(side, STATE, side) * 0, "member_bias": (share - total[:, None]).astype(np.float32),
     }
 
 
-def in_lanes(texts: list[np.ndarray], lanes: int = LANES) -> tuple[np.ndarray, np.ndarray]:
-    """Lay texts (each ending with END) into lanes of similar length.
+def first_squares(model: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return {name: np.full_like(value, CAUTION) for name, value in model.items()}
+
 
-    Returns the words as (steps, lanes) with -1 behind a lane's last text, and
-    for every text the flat number of its first place and its lane, as (lane, step).
+def in_lanes(lengths: np.ndarray, lanes: int = LANES) -> tuple[np.ndarray, np.ndarray]:
+    """Deal texts to lanes of similar length.
+
+    Returns the texts' order, lane by lane, and the lanes' lengths, longest first.
     """
-    loads = [(0, lane) for lane in range(min(lanes, len(texts)))]
-    spots = np.empty((len(texts), 2), np.int64)
-    for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
-        load, lane = heapq.heappop(loads)
-        spots[i] = lane, load
-        heapq.heappush(loads, (load + len(texts[i]), lane))
-    laid = np.full((len(loads), max(load for load, _ in loads)), -1, np.int64)
-    for (lane, step), text in zip(spots, texts):
-        laid[lane, step : step + len(text)] = text
-    return np.ascontiguousarray(laid.T), spots
+    loads = [(0, lane) for lane in range(min(lanes, len(lengths)))]
+    own: list[list[int]] = [[] for _ in loads]
+    for i in np.argsort(-lengths, kind="stable").tolist():
+        load, lane = loads[0]
+        own[lane].append(i)
+        heapq.heapreplace(loads, (load + int(lengths[i]), lane))
+    loads.sort(reverse=True)
+    return np.array([i for _, lane in loads for i in own[lane]]), np.array([load for load, _ in loads])
+
+
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of the stretches that begin at ``starts``, one stretch after another."""
+    stops = np.cumsum(lengths)
+    return np.repeat(starts - stops + lengths, lengths) + np.arange(stops[-1] if len(stops) else 0)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -82,18 +98,19 @@ def _window(model: dict, before: np.ndarray, words: np.ndarray, h: np.ndarray, l
             kept.append((h, z, r, new, from_state[:, 2 * STATE :]))
         h = new + z * (h - new)
         states[t] = h
+    n_classes, n_members = model["member_bias"].shape
     flat, target = states.reshape(-1, STATE), words.ravel()
     real = np.flatnonzero(target >= 0)
-    real = real[np.argsort(target[real] // MEMBERS, kind="stable")]
+    real = real[np.argsort(target[real] // n_members, kind="stable")]
     seen, target = flat[real], target[real]
-    group, member = np.divmod(target, MEMBERS)
+    group, member = np.divmod(target, n_members)
     by_class = _log_softmax(seen @ model["classes"] + model["class_bias"])
     row = np.arange(len(target))
     found = by_class[row, group]
-    edges = np.searchsorted(group, np.arange(CLASSES + 1))
+    edges = np.searchsorted(group, np.arange(n_classes + 1))
     grads = {name: np.zeros_like(value) for name, value in model.items()} if learn else None
     back = np.zeros_like(seen) if learn else None
-    for k in range(CLASSES):
+    for k in range(n_classes):
         a, b = edges[k], edges[k + 1]
         if a == b:
             continue
@@ -135,25 +152,37 @@ def _window(model: dict, before: np.ndarray, words: np.ndarray, h: np.ndarray, l
     return logs.reshape(words.shape), h, grads
 
 
-def run(model: dict, texts: list[np.ndarray], squares: dict | None = None) -> np.ndarray:
-    """Natural log-probability of every text; learns from them on the way if ``squares`` is given.
+def run(model: dict, words: np.ndarray, ends: np.ndarray, squares: dict | None = None) -> np.ndarray:
+    """Natural log-probability of every word, given the words before it in its text.
 
-    ``squares`` keeps the sums of squared gradients between calls.
+    ``words`` holds the numbers of all texts one after another, ``ends`` each
+    text's end.  The model learns on the way if ``squares`` is given, which keeps
+    the sums of squared gradients between calls.
     """
-    words, spots = in_lanes(texts)
-    before = np.vstack([np.full((1, words.shape[1]), END), words[:-1]])
-    before[before < 0] = END
-    logs = np.empty(words.shape, np.float32)
-    h = np.zeros((words.shape[1], STATE), np.float32)
-    for at in range(0, len(words), WINDOW):
-        part = slice(at, at + WINDOW)
+    if squares is not None:
+        ends = np.union1d(ends, np.arange(STRETCH, len(words), STRETCH))
+    lengths = np.diff(ends, prepend=0)
+    order, loads = in_lanes(lengths)
+    places = spread((ends - lengths)[order], lengths[order])
+    laid, first = words[places], np.cumsum(loads) - loads
+    logs = np.empty(len(words), np.float32)
+    h, before = np.zeros((len(loads), STATE), np.float32), np.full(len(loads), END)
+    at = 0
+    while at < loads[0]:
         # Lanes that have run out are left behind.
-        live = np.flatnonzero(words[at] >= 0)
-        found, h[live], grads = _window(model, before[part, live], words[part, live], h[live], squares is not None)
-        logs[part, live] = found
+        live = int(np.searchsorted(-loads, -at, side="left"))
+        steps = np.arange(at, min(at + max(WINDOW, WINDOW * LANES // live), loads[0]))
+        inside = steps[:, None] < loads[:live]
+        where = np.where(inside, first[:live] + steps[:, None], 0)
+        now = np.where(inside, laid[where], -1)
+        fed = np.vstack([before[:live], np.where(inside, now, END)[:-1]])
+        found, h[:live], grads = _window(model, fed, now, h[:live], squares is not None)
+        before[:live] = np.where(inside, now, END)[-1]
+        logs[where[inside]] = found[inside]
+        at = steps[-1] + 1
         for name, grad in (grads or {}).items():
             squares[name] += grad * grad
-            model[name] -= RATE * grad / np.sqrt(squares[name] + 1e-8)
-    sums = np.vstack([np.zeros((1, words.shape[1])), np.cumsum(np.where(words >= 0, logs, 0), axis=0, dtype=np.float64)])
-    lane, step = spots.T
-    return sums[step + np.array([len(t) for t in texts]), lane] - sums[step, lane]
+            model[name] -= RATE * grad / np.sqrt(squares[name])
+    out = np.empty_like(logs)
+    out[places] = logs
+    return out

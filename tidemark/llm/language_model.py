@@ -1,22 +1,23 @@
 """Scores documents with word counts and a gated recurrent language model, both learned from the corpus.
 
 Counts cover every training document.  The network knows the most frequent
-words; the probability it gives to all others is shared out among them by their
-counts, so every text, with words never seen too, gets a proper probability.
-Each task trains on its own training documents from the same start, and the
-weights are averaged by the number of words behind them.
+words, more of them the more distinct words the corpus has; the probability it
+gives to all others is shared out among them by their counts, so every text,
+with words never seen too, gets a proper probability.  Each task trains on its
+own training documents from the same start, and the weights are averaged by the
+number of words behind them.
 
 Null and empty texts consist of the end alone.  Without any training document
-all words are equally unknown.
+all words are equally unknown.  An empty table has no scores.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,92 +26,122 @@ from tidemark.llm.documents import in_portions, load_documents, map_texts, remai
 
 #: Words whose counts every task holds; the counts of rarer ones are joined.
 FREQUENT = 1 << 17
-#: Words run through the network at once.
-BATCH_WORDS = 3_000_000
+#: The network knows the number of distinct words, raised to this power.
+KNOWN_POWER = 0.6
+#: Words run through the network at once, unless one text has more.
+BATCH_WORDS = 1_000_000
+#: Weights that are averaged in one row.
+ROW_WEIGHTS = 1 << 16
 #: Stands for the end of a text; no word can hold a blank.
 END_WORD = " "
 SMOOTHING = 0.1
 
 
-def tokens(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").lower().split()
+def coded_words(texts: list[str | None]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of some texts, each word's place among them, and where each text ends."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array([text or "" for text in texts], pa.string())))
+    coded = split.flatten().dictionary_encode()
+    codes, ends = coded.indices.to_numpy(), split.offsets.to_numpy()[1:] - split.offsets[0].as_py()
+    # White space at either end of a text makes an empty word.
+    blank = pc.index(coded.dictionary, "").as_py()
+    if blank >= 0:
+        real = codes != blank
+        codes, ends = codes[real], np.append(0, np.cumsum(real))[ends]
+    return coded.dictionary, codes, ends
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n) over all texts, the ends included."""
 
     def per_portion(columns):
-        counts = Counter()
-        for text in columns["text"]:
-            counts.update(tokens(text))
-        counts[END_WORD.encode()] = len(columns["text"])
-        return {"word": list(counts), "n": list(counts.values())}
+        words, codes, ends = coded_words(columns["text"])
+        n = np.bincount(codes, minlength=len(words))
+        found = words.to_numpy(zero_copy_only=False)[n > 0].tolist()
+        return {"word": [*found, END_WORD], "n": [*n[n > 0].tolist(), len(ends)]}
 
-    return map_texts(docs.select("text"), per_portion, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return map_texts(docs.select("text"), per_portion, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class Numbering:
     """Numbers of the frequent words: their place by falling count."""
 
-    def __init__(self, frequent: list[tuple[bytes, int]], total: int, distinct: int):
-        inner = [(word, n) for word, n in frequent if word != END_WORD.encode()]
-        self.places = {word: i for i, (word, _) in enumerate(inner)}
+    def __init__(self, frequent: list[tuple[str, int]], total: int, distinct: int):
+        inner = [(word, n) for word, n in frequent if word != END_WORD]
+        self.words = pa.array([word for word, _ in inner], pa.string())
         self.counts = np.array([n for _, n in inner] + [0], np.float64)
-        self.end_count = dict(frequent).get(END_WORD.encode(), 0)
+        self.end_count = dict(frequent).get(END_WORD, 0)
         self.mass = total + SMOOTHING * (distinct + 1)
-        own = self.counts[:-1][: gated.WORDS - 2]
-        known = np.zeros(gated.WORDS)
-        known[gated.END], known[2 : 2 + len(own)] = self.end_count, own
-        known[gated.OTHER] = max(total - known.sum(), 0)
-        self.model_counts = known
+        self.network_words = max(4, round(distinct ** (KNOWN_POWER / 2))) ** 2
+        own = self.counts[:-1][: self.network_words - 2]
+        self.network_counts = np.zeros(self.network_words)
+        self.network_counts[gated.END], self.network_counts[2 : 2 + len(own)] = self.end_count, own
+        self.network_counts[gated.OTHER] = max(total - self.network_counts.sum(), 0)
         #: Smoothed count of all words that the network does not know.
         self.other_mass = self.mass - (self.end_count + own.sum() + SMOOTHING * (len(own) + (self.end_count > 0)))
 
-    def number(self, words: list[bytes]) -> np.ndarray:
+    def places(self, words: pa.Array) -> np.ndarray:
         """Place of each word among the frequent ones, -1 for others."""
-        return np.array([-1 if i is None else i for i in map(self.places.get, words)], np.int64)
+        return pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy().astype(np.int64)
 
-    def for_network(self, places: np.ndarray) -> np.ndarray:
-        inside = (places >= 0) & (places < gated.WORDS - 2)
-        return np.append(np.where(inside, places + 2, gated.OTHER), gated.END).astype(np.int16)
+    def for_network(self, places: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The network's word numbers with an END behind each text, and where the texts end now."""
+        inside = (places >= 0) & (places < self.network_words - 2)
+        return np.insert(np.where(inside, places + 2, gated.OTHER), ends, gated.END), ends + np.arange(1, len(ends) + 1)
+
+
+def _together(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One array of words and one of ends from several."""
+    shifts = np.cumsum([0, *(len(words) for words, _ in parts)])
+    return np.concatenate([words for words, _ in parts]), np.concatenate([e + s for (_, e), s in zip(parts, shifts)])
 
 
 def train(docs: DataFrame, numbering) -> dict[str, np.ndarray]:
     """The network after one pass over all documents; ``numbering`` is a broadcast Numbering."""
-    start = gated.new_model(numbering.value.model_counts)
+    start = gated.new_model(numbering.value.network_counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = numbering.value
-        model = {name: value.copy() for name, value in start.items()}
-        squares = {name: np.zeros_like(value) for name, value in start.items()}
-        texts, held, total = [], 0, 0
+        model = gated.new_model(own.network_counts)
+        squares = gated.first_squares(model)
+        parts, held, total = [], 0, 0
         for batch in batches:
             for portion in in_portions(batch.to_pydict(), "text") if batch.num_rows else ():
-                texts += [own.for_network(own.number(tokens(text))) for text in portion["text"]]
-                held = sum(map(len, texts))
+                words, codes, ends = coded_words(portion["text"])
+                parts.append(own.for_network(own.places(words)[codes], ends))
+                held += len(parts[-1][0])
                 if held >= BATCH_WORDS:
-                    gated.run(model, texts, squares)
-                    texts, total = [], total + held
-        if texts:
-            gated.run(model, texts, squares)
+                    gated.run(model, *_together(parts), squares)
+                    parts, held, total = [], 0, total + held
+        if parts:
+            gated.run(model, *_together(parts), squares)
             total += held
         if total:
-            flat = np.concatenate([value.ravel() for value in model.values()]).astype(np.float64)
-            yield pa.RecordBatch.from_pydict({"weights": [flat], "n": [total]})
+            flat = np.concatenate([value.ravel() for value in model.values()])
+            for row, at in enumerate(range(0, len(flat), ROW_WEIGHTS)):
+                yield pa.RecordBatch.from_pydict({"row": [row], "n": [total], "weights": [flat[at : at + ROW_WEIGHTS].tobytes()]})
 
-    trained = docs.select("text").mapInArrow(run, "weights array<double>, n bigint")
-    averaged = (
-        trained.select("n", F.posexplode("weights").alias("place", "weight"))
-        .groupBy("place").agg((F.sum(F.col("weight") * F.col("n")) / F.sum("n")).alias("weight"))
-    )
-    # As many rows as the network has weights, whatever the corpus.
-    found = averaged.toPandas().sort_values("place")["weight"].to_numpy(np.float32)
-    if not len(found):
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Weighted means of equally numbered rows, which come one after another."""
+        last, total, sums = None, 0, None
+        for batch in batches:
+            for row, n, weights in zip(*(batch.column(name).to_pylist() for name in ("row", "n", "weights"))):
+                if row != last and last is not None:
+                    yield pa.RecordBatch.from_pydict({"row": [last], "weights": [(sums / total).astype("f4").tobytes()]})
+                if row != last:
+                    last, total, sums = row, 0, 0.0
+                total, sums = total + n, sums + n * np.frombuffer(weights, "f4").astype(np.float64)
+        if last is not None:
+            yield pa.RecordBatch.from_pydict({"row": [last], "weights": [(sums / total).astype("f4").tobytes()]})
+
+    trained = docs.select("text").mapInArrow(run, "row bigint, n bigint, weights binary")
+    averaged = trained.repartition("row").sortWithinPartitions("row").mapInArrow(average, "row bigint, weights binary")
+    # One network, whatever the number of tasks.
+    found = [bytes(row.weights) for row in sorted(averaged.collect())]
+    if not found:
         return start
     ends = np.cumsum([value.size for value in start.values()])
-    return {
-        name: part.reshape(value.shape) for (name, value), part in zip(start.items(), np.split(found, ends[:-1]))
-    }
+    parts = np.split(np.frombuffer(b"".join(found), "f4"), ends[:-1])
+    return {name: part.reshape(value.shape) for (name, value), part in zip(start.items(), parts)}
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -121,50 +152,53 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     counts = stored(word_counts(training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = [(bytes(r.word), r.n) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    frequent = [(r.word, r.n) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
     numbering = spark.sparkContext.broadcast(Numbering(frequent, total, distinct))
     model = spark.sparkContext.broadcast(train(training, numbering))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = numbering.value
         to_other = np.log10(own.mass / own.other_mass)
-        rows, texts, held = [], [], 0
+        end_log = np.log10((own.end_count + SMOOTHING) / own.mass)
+        columns, parts, held = [], [], 0
 
         def scored():
-            found = gated.run(model.value, texts) / np.log(10)
-            columns = dict(zip(("doc_id", "n_tokens", "n_known", "base", "in_other", "rare"), zip(*rows)))
-            columns["score"] = found + np.array(columns.pop("in_other"))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(columns[f], t) for f, t in (
-                    ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()),
-                    ("score", pa.float64()), ("rare", pa.list_(pa.binary())),
-                )], ["doc_id", "n_tokens", "n_known", "base", "score", "rare"],
-            )
+            logs = gated.run(model.value, *(together := _together(parts))) / np.log(10)
+            table = pa.concat_tables(columns)
+            score = table["in_other"].to_numpy() + np.add.reduceat(logs.astype(np.float64), np.append(0, together[1][:-1]))
+            return table.drop_columns("in_other").append_column("score", pa.array(score)).select(names).combine_chunks().to_batches()
 
         for batch in batches:
             for portion in in_portions(batch.to_pydict(), "text") if batch.num_rows else ():
-                for doc_id, text in zip(portion["doc_id"], portion["text"]):
-                    words = tokens(text)
-                    places = own.number(words)
-                    logs = np.log10((own.counts[places] + SMOOTHING) / own.mass)
-                    rare = np.flatnonzero(places < 0)
-                    # A rare word's own count is joined later; until then it has none.
-                    logs[rare] = -np.log10(own.mass)
-                    other = (places < 0) | (places >= gated.WORDS - 2)
-                    rows.append((
-                        doc_id, len(words) + 1, len(words) - len(rare) + (own.end_count > 0),
-                        logs.sum() + np.log10((own.end_count + SMOOTHING) / own.mass),
-                        logs[other].sum() + other.sum() * to_other, [words[i] for i in rare],
-                    ))
-                    texts.append(own.for_network(places))
-                    held += len(words)
+                words, codes, ends = coded_words(portion["text"])
+                of_word = own.places(words)
+                # A rare word's own count is joined later; until then it has none.
+                log = np.where(of_word < 0, -np.log10(own.mass), np.log10((own.counts[of_word] + SMOOTHING) / own.mass))
+                other = (of_word < 0) | (of_word >= own.network_words - 2)
+                starts = np.append(0, ends[:-1])
+
+                def sums(values):
+                    running = np.append(0, np.cumsum(values[codes], dtype=np.float64))
+                    return running[ends] - running[starts]
+
+                n_rare = sums(of_word < 0).astype(np.int64)
+                rare = pa.array(codes[(of_word < 0)[codes]])
+                columns.append(pa.table({
+                    "doc_id": pa.array(portion["doc_id"], pa.int64()), "n_tokens": ends - starts + 1,
+                    "n_known": ends - starts - n_rare + (own.end_count > 0), "base": sums(log) + end_log,
+                    "in_other": sums(np.where(other, log + to_other, 0)),
+                    "rare": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_rare)), pa.int32()), words.take(rare)),
+                }))
+                parts.append(own.for_network(of_word[codes], ends))
+                held += len(codes)
                 if held >= BATCH_WORDS:
-                    yield scored()
-                    rows, texts, held = [], [], 0
-        if rows:
-            yield scored()
+                    yield from scored()
+                    columns, parts, held = [], [], 0
+        if parts:
+            yield from scored()
 
-    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, rare array<binary>"
+    names = ["doc_id", "n_tokens", "n_known", "base", "score", "rare"]
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, rare array<string>"
     first = stored(
         docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema)
         .withColumn("row", F.monotonically_increasing_id()), "text-scores",

@@ -26,7 +26,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.documents import in_portions, load_documents
+from tidemark.llm.documents import first_words, in_portions, load_documents
 
 BLANK = "▁"
 #: Characters per chunk of a giant document.
@@ -93,7 +93,7 @@ class PieceModel:
     def encode(self, text: str) -> np.ndarray:
         """Ids of a marked text (see ``marked``)."""
         if len(self.known) > MEMORY:
-            self.known.clear()
+            self.known = first_words(self.known, MEMORY // 2)
         words = self.words(text) if text else []
         found = list(map(self.known.get, words))
         for i, ids in enumerate(found):
@@ -130,6 +130,7 @@ def _encode_short(docs: DataFrame, model_file: str) -> DataFrame:
             for portion in in_portions(batch.to_pydict(), "text") if batch.num_rows else ():
                 found = [model.encode(marked(text or "")) for text in portion["text"]]
                 yield pa.RecordBatch.from_arrays([pa.array(portion["doc_id"], pa.int64()), _id_arrays(found)], ["doc_id", "ids"])
+        model.known = first_words(model.known)
 
     return docs.mapInArrow(run, "doc_id bigint, ids array<int>")
 

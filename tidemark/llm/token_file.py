@@ -16,7 +16,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import compress, islice
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +25,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.documents import in_portions, load_documents
+from tidemark.llm.documents import first_words, in_portions, load_documents
 from tidemark.session import work_dir
 
 BLOCK_IDS = 1 << 20
 #: Texts between blanks whose ids a worker remembers.
 MEMORY = 1_000_000
+BLOCKS = (
+    "shard int, block int, first bigint, bits int, n_ids bigint, doc_ids array<bigint>, ends array<bigint>, payload binary"
+)
 #: White space that keeps a text from being cut at every blank and line feed.
 DOUBLE = ("  ", " \n", "\n ", "\n\n")
 OTHER_SPACE = re.compile(r"[^\S \n]")
@@ -155,14 +158,13 @@ class Encoder:
 
     def _spaced(self, text: str) -> np.ndarray:
         """Ids of a text with other white space, cut at the blanks behind words."""
-        first, *rest = CUT.split(text)
+        first, *rest = CUT.split(text) if "\0" not in text and "\1" not in text else [text]
         self._learn(rest)
         return np.frombuffer(self._each([first])[0] + b"".join(map(self.known.__getitem__, rest)), "<u4")
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         if len(self.known) > MEMORY:
-            # Frequent parts were met early, so the later half goes.
-            self.known = dict(islice(self.known.items(), MEMORY // 2))
+            self.known = first_words(self.known, MEMORY // 2)
         texts = [text or "" for text in texts]
         simple = [
             text != "" and "\0" not in text and "\1" not in text and not text[0].isspace() and not text[-1].isspace()
@@ -200,6 +202,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
                         block, first, held, ids, doc_ids = block + 1, first + held, 0, [], []
         if ids:
             yield flush()
+        encoder.known = first_words(encoder.known)
 
     ordered = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id", F.xxhash64("text"))
     ordered.sortWithinPartitions("doc_id", F.xxhash64("text")).mapInArrow(run, BLOCKS).write.parquet(path)
