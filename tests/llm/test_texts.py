@@ -74,11 +74,39 @@ def test_benchmark_items_are_found_inside_long_documents(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     filler = " ".join(f"w{i}" for i in range(5000))
     docs = frame(spark, [f"{filler} {item.upper()}! {filler}", filler, "one two three four five six", None, ""])
-    benchmark = spark.createDataFrame([(5, item), (6, "too short"), (7, None)], "item_id int, text string")
+    benchmark = spark.createDataFrame([(5, item), (6, "not there"), (7, None)], "item_id int, text string")
     assert [tuple(r) for r in decontamination.find_leaks(docs, benchmark).collect()] == [(0, 5, 1.0)]
     assert {r.doc_id for r in decontamination.drop_leaks(docs, benchmark).collect()} == {1, 2, 3, 4}
 
 
+def test_leaks_equal_brute_force_for_items_of_any_length(spark):
+    r = random.Random(9)
+    items = [[r.choice("abcdefgh") + str(r.randrange(4)) for _ in range(n)] for n in (1, 2, 3, 4, 4, 5, 6, 9, 30, 80) * 3]
+    texts = []
+    for _ in range(60):
+        words = [r.choice("abcdefgh") + str(r.randrange(4)) for _ in range(r.randrange(0, 60))]
+        for item in r.sample(items, 2):
+            part = [w if r.random() > 0.02 else "other" for w in item]
+            words[r.randrange(len(words) + 1) : 0] = part
+        texts.append(words)
+
+    def pieces(words, n):
+        return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
+
+    want = set()
+    for i, words in enumerate(texts):
+        for j, item in enumerate(items):
+            asked = pieces(item, min(5, len(item)))
+            if len(asked & pieces(words, min(5, len(item)))) >= 0.8 * len(asked):
+                want.add((i, j))
+    docs = frame(spark, [", ".join(words) for words in texts])
+    benchmark = spark.createDataFrame([(j, " ".join(item).upper()) for j, item in enumerate(items)], "item_id int, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == want and len(found) == len(want)
+    telling = {i for i, j in want if len(items[j]) >= 3}
+    assert {row.doc_id for row in decontamination.drop_leaks(docs, benchmark).collect()} == set(range(60)) - telling
+
+
 def test_notices_are_found_wherever_they_stand(spark):
     texts = [f"{'w ' * k}Released under the MIT License. more" for k in range(9)] + ["no notice in this text", None]
     found = license_scan.scan_notices(frame(spark, texts)).collect()

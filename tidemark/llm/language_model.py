@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import gated_model as gated
 from tidemark.llm.documents import in_portions, load_documents, map_texts, remainder, stored
 
-#: Words whose counts every task holds; the counts of rarer ones are joined.
+#: Words whose counts every task holds, at most; the counts of rarer ones are joined.
 FREQUENT = 1 << 17
 #: The network knows the number of distinct words, raised to this power.
 KNOWN_POWER = 0.6
@@ -62,6 +62,20 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return map_texts(docs.select("text"), per_portion, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int = FREQUENT) -> list[tuple[str, int]]:
+    """The most frequent words with their counts, ``most`` at most, cut where counts fall by an eighth of an octave."""
+    level, lowest = F.floor(8 * F.log2("n")).alias("level"), None
+    for row in counts.groupBy(level).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        most -= row.words
+        if most < 0:
+            break
+        lowest = row.level
+    if lowest is None:
+        return []
+    found = counts.withColumn("level", level).where(F.col("level") >= lowest).collect()
+    return sorted(((row.word, row.n) for row in found), key=lambda pair: (-pair[1], pair[0]))
+
+
 class Numbering:
     """Numbers of the frequent words: their place by falling count."""
 
@@ -152,8 +166,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     counts = stored(word_counts(training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = [(r.word, r.n) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
-    numbering = spark.sparkContext.broadcast(Numbering(frequent, total, distinct))
+    numbering = spark.sparkContext.broadcast(Numbering(frequent_words(counts), total, distinct))
     model = spark.sparkContext.broadcast(train(training, numbering))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,16 +14,20 @@ WINDOW = 4
 MEMBERS = [f"s{k}" for k in range(WINDOW)]
 
 
+def word_lists(docs: DataFrame, as_id: str = "doc_id") -> DataFrame:
+    """The id and the words ``w`` of every text: runs of letters and digits in lower case, none in null texts."""
+    words = r"array_remove(split(lower(coalesce(text, '')), '[^\\p{L}\\p{N}]+'), '')"
+    # Inlining the words as a row of their own keeps Spark from splitting a text once per use.
+    return docs.select(as_id, F.expr(f"inline(array(struct({words} AS w)))"))
+
+
 def shingle_windows(docs: DataFrame) -> DataFrame:
     """doc_id and the hashes ``s0`` to ``s3`` of four consecutive shingles, for every fourth shingle of a text.
 
-    Words are runs of letters and digits in lower case, so punctuation and
-    line breaks do not hide a copied passage.  Null texts and texts of fewer
+    Punctuation and line breaks are no part of words and do not hide a copied passage.  Null texts and texts of fewer
     than five words have no shingles; a last window's missing members are null.
     """
-    words = r"array_remove(split(lower(text), '[^\\p{L}\\p{N}]+'), '')"
-    # Inlining the words as a row of their own keeps Spark from splitting a text once per use.
-    split = docs.select("doc_id", F.expr(f"inline(array(struct({words} AS w)))")).where(f"size(w) >= {WIDTH}")
+    split = word_lists(docs).where(f"size(w) >= {WIDTH}")
     starts = f"sequence(1, size(w) - {WIDTH - 1}, {WINDOW})"
     cut = split.select("doc_id", F.expr(f"explode(transform({starts}, i -> slice(w, i, {WINDOW + WIDTH - 1}))) AS c"))
     hashes = (

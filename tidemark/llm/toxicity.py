@@ -72,7 +72,7 @@ def scale(n_words: int) -> float:
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """doc_id, text and ``toxic`` of about ``sample`` documents, spread over the languages."""
-    lang = F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labelled = stored(docs.select("doc_id", lang.alias("lang")).distinct().join(known, "doc_id"), "toxicity-labels")
     sizes = stored(labelled.groupBy("lang").agg(F.count("*").alias("n")), "toxicity-languages")
