@@ -10,21 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination, pieces, quality_rules, simhash, suffix_dedup, toxicity
+from tidemark.llm.documents import bound_batches
 from tidemark.session import read_table, work_dir
 
 
 def quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the strict quality policy."""
+    bound_batches(spark)
     return quality_rules.keep_good(docs, toxic=toxicity.learn(docs, read_table(spark, base_dir, "labels")))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each near-duplicate group: that with the smallest id."""
+    bound_batches(spark)
     return simhash.keep_one_of_each_group(docs)
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents, without byte strings that already stand in an earlier place."""
+    bound_batches(spark)
     cleaned = suffix_dedup.remove_repeats(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
@@ -36,6 +40,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Piece ids of every remaining document."""
+    bound_batches(spark)
     return pieces.encoded_documents(docs)
 
 

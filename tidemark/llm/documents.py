@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Callable, Iterator
 from itertools import islice
@@ -21,6 +22,9 @@ WORD_BYTES = re.compile(rb"[^\x20\x09-\x0D]+")
 #: Words whose encoding a Python worker still remembers after a task.
 REMEMBERED = 100_000
 
+#: Rows of text that a worker gets at once; Spark's own number can mean hundreds of megabytes.
+BATCH_ROWS = 1_000
+
 #: Characters of text handed to a batch function at once, unless one text is longer.
 BATCH_CHARS = 4_000_000
 
@@ -82,14 +86,32 @@ def map_texts(
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(out[f.name], type=f.type) for f in target], schema=target
                     )
+        release_memory()
 
     return docs.mapInArrow(run, schema)
 
 
-def first_words(known: dict, most: int = REMEMBERED) -> dict:
-    """The words met first, which hold most of the frequent ones; workers live on after a task and must not keep all."""
+def release_memory() -> None:
+    """Hand free memory back to the system: Python workers live on after a task, beside those of other stages."""
     pa.default_memory_pool().release_unused()
-    return dict(islice(known.items(), most))
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def first_words(known: dict, most: int = REMEMBERED) -> dict:
+    """The words met first, which hold most of the frequent ones."""
+    kept = dict(islice(known.items(), most))
+    known.clear()
+    release_memory()
+    return kept
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let Python workers of this session get BATCH_ROWS rows at once, if they would get more."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
 
 
 def remainder(column: str, divisor: int):

@@ -124,15 +124,18 @@ def _id_arrays(found: list[np.ndarray]) -> pa.Array:
 
 
 def _encode_short(docs: DataFrame, model_file: str) -> DataFrame:
+    """doc_id, ids and the text decoded from them; one function does both, so a task needs one Python worker."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(model_file)
         for batch in batches:
-            for portion in in_portions(batch.to_pydict(), "text") if batch.num_rows else ():
+            for portion in in_portions(batch.to_pydict(), "text", 1_000_000) if batch.num_rows else ():
                 found = [model.encode(marked(text or "")) for text in portion["text"]]
-                yield pa.RecordBatch.from_arrays([pa.array(portion["doc_id"], pa.int64()), _id_arrays(found)], ["doc_id", "ids"])
+                columns = [pa.array(portion["doc_id"], pa.int64()), _id_arrays(found), pa.array(map(model.decode, found), pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "text"])
         model.known = first_words(model.known)
 
-    return docs.mapInArrow(run, "doc_id bigint, ids array<int>")
+    return docs.mapInArrow(run, "doc_id bigint, ids array<int>, text string")
 
 
 def _encode_giant(docs: DataFrame, model_file: str, chunk: int) -> DataFrame:
@@ -163,15 +166,20 @@ def _encode_giant(docs: DataFrame, model_file: str, chunk: int) -> DataFrame:
     ).select("doc_id", "ids")
 
 
-def encode_documents(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
-    """doc_id and the piece ids of every document."""
+def encode_and_decode(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
+    """doc_id, the piece ids of every document, and the ``text`` decoded from them."""
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    giant = F.length("text") >= 2 * chunk
-    return _encode_short(docs.where(~F.coalesce(giant, F.lit(False))), model_file).union(
-        _encode_giant(docs.where(giant), model_file, chunk)
+    giant = F.coalesce(F.length("text") >= 2 * chunk, F.lit(False))
+    return _encode_short(docs.where(~giant), model_file).union(
+        decode_documents(_encode_giant(docs.where(giant), model_file, chunk), model_file)
     )
 
 
+def encode_documents(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
+    """doc_id and the piece ids of every document."""
+    return encode_and_decode(docs, model_file, chunk).select("doc_id", "ids")
+
+
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     """doc_id, ids and the decoded ``text``."""
 
@@ -191,7 +199,7 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
 def encoded_documents(docs: DataFrame) -> DataFrame:
     """doc_id, piece ids, their number, and the size and checksum of the text decoded from them."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return decode_documents(encode_documents(docs, model_file), model_file).select(
+    return encode_and_decode(docs, model_file).select(
         "doc_id", "ids", F.size("ids").alias("n_pieces"), F.length("text").alias("decoded_chars"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.documents import load_documents, map_texts
+from tidemark.llm.documents import load_documents, map_texts, release_memory
 from tidemark.llm.passages import (
     FOUND, NO_ID, ROW, anchored_runs, findings, flagged_runs, in_blocks, joined_bytes, merge_parts, with_spans, with_texts,
 )
@@ -165,6 +165,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (doc_id[row[open_]], row_no[row[open_]], place[open_], place[open_] + LENGTH),
             [raw[i : i + LENGTH] for i in open_.tolist()],
         )
+    release_memory()
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:

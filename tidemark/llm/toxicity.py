@@ -34,7 +34,7 @@ LEAST_TOXIC = 3
 LEAST_RATIO = 1.5
 PENALTY = 0.1
 #: Words whose weights a worker remembers.
-MEMORY = 500_000
+MEMORY = 200_000
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
