@@ -43,8 +43,16 @@ _DOUBLE_TEXT = r"^(-?)([0-9]+)(?:\.([0-9]*))?(?:E(-?[0-9]+))?$"
 _TRAILING_FRACTION_ZEROS = r"(\.[0-9]*?)0+$"
 _BARE_POINT = r"\.$"
 #: Record text that may hold a number Variant stores as a double: a digit
-#: followed by an exponent, or more digits in a row than a decimal holds.
-MAY_HOLD_DOUBLE = r"[0-9][eE][-+]?[0-9]|[0-9]{39}"
+#: followed by an exponent, or more digits than a decimal holds.
+MAY_HOLD_DOUBLE = r"[0-9][eE][-+]?[0-9]|[0-9.]{39}"
+
+#: A number without exponent that is too long for a decimal, and the JSON text before one.
+_LONG_NUMBER = r"(?=-?[0-9.]{39})-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?![0-9.eE+-])"
+_BEFORE_LONG_NUMBER = (
+    r"(?s)\G((?:[^\"0-9-]++|\"(?:[^\"\\]++|\\.)*+\"|(?!LONG)-?[0-9][0-9.eE+-]*+|-(?![0-9]))*+)".replace("LONG", _LONG_NUMBER)
+)
+#: Stands before the digits of a long number while it is kept as a JSON string (a private-use character).
+_NUMBER_MARK = "\ue000"
 
 
 def _lit(pattern: str) -> str:
@@ -75,17 +83,33 @@ def may_hold_double_sql(record: str) -> str:
     return f"{record} RLIKE {_lit(MAY_HOLD_DOUBLE)}"
 
 
+def keep_long_numbers_sql(record: str) -> str:
+    """SQL for the record text with every number too long for a decimal as a marked string, so that no digit is lost."""
+    pattern = f"{_BEFORE_LONG_NUMBER}({_LONG_NUMBER})"
+    return f"regexp_replace({record}, {_lit(pattern)}, '$1\"{_NUMBER_MARK}$2\"')"
+
+
+def _unmarked_sql(text: str) -> str:
+    """SQL for a value's text in which marked strings are numbers again."""
+    number = f"regexp_replace(substr({text}, 2), {_lit(_TRAILING_FRACTION_ZEROS)}, '$1')"
+    return (
+        f"CASE WHEN startswith({text}, '{_NUMBER_MARK}') THEN regexp_replace({number}, {_lit(_BARE_POINT)}, '') "
+        f"ELSE regexp_replace({text}, '\"{_NUMBER_MARK}([0-9.-]+)\"', '$1') END"
+    )
+
+
 def image_sql(variant: str, path: str, may_hold_double: str) -> str:
     """SQL for a row image as ``map<string,string>`` of value texts (NULL unless an object).
 
     The fast path casts the whole image at once.  Only records flagged by
     ``may_hold_double`` (a cheap regex over the record text) are rebuilt value
-    by value, so numbers written with an exponent become plain decimals.
+    by value, so numbers written with an exponent become plain decimals and
+    marked long numbers (see ``keep_long_numbers_sql``) keep all their digits.
     """
     fast = f"try_variant_get({variant}, '{path}', 'map<string,string>')"
     slow = (
         f"transform_values(try_variant_get({variant}, '{path}', 'map<string,variant>'), "
         f"(k, x) -> CASE WHEN schema_of_variant(x) IN ('DOUBLE', 'FLOAT') "
-        f"THEN {plain_number_sql('CAST(x AS STRING)')} ELSE CAST(x AS STRING) END)"
+        f"THEN {plain_number_sql('CAST(x AS STRING)')} ELSE {_unmarked_sql('CAST(x AS STRING)')} END)"
     )
     return f"CASE WHEN {may_hold_double} THEN {slow} ELSE {fast} END"

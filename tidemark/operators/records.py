@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_text import image_sql, may_hold_double_sql, record_array
+from tidemark.functions.json_text import image_sql, keep_long_numbers_sql, may_hold_double_sql, record_array
 
 LINE_ID = ("source_prefix", "hour_path", "file_name", "line_no")
 RECORD_ID = (*LINE_ID, "rec_pos")
@@ -35,13 +35,14 @@ def parse_envelope(records: DataFrame, keep_record: bool = False) -> DataFrame:
     ``current_ts`` is kept for lag reports.  Other envelope keys are ignored.
     """
     keep = ["record"] if keep_record else []
+    flag = may_hold_double_sql("record")
+    text = f"CASE WHEN {flag} THEN {keep_long_numbers_sql('record')} ELSE record END"
     # In brackets, text behind the object makes the whole record unparseable.
     whole = (
-        "CASE WHEN startswith(record, '{') AND endswith(record, '}') THEN try_parse_json(concat('[', record, ']')) END"
+        f"CASE WHEN startswith(record, '{{') AND endswith(record, '}}') THEN try_parse_json(concat('[', {text}, ']')) END"
     )
     # The parse sits inside a generator so that filters on envelope fields
     # cannot be pushed below it and re-parse the record for every predicate.
-    flag = may_hold_double_sql("record")
     with_v = records.selectExpr(
         *RECORD_ID, *keep, f"inline(array(struct({whole} AS _v, {flag} AS _dbl)))"
     )
