@@ -50,16 +50,14 @@ def struct_to_map(df: DataFrame, struct_col: str, extra: Mapping[str, Column] |
     return df.withColumn(struct_col, as_map)
 
 
-def map_to_columns(df: DataFrame, map_col: str, columns: Sequence[str] | None = None, limit: int = 100_000) -> DataFrame:
+def map_to_columns(df: DataFrame, map_col: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Widen ``map_col`` into one string column per key (NULL where a row lacks it).
 
     Without ``columns`` the keys of all rows are discovered (not just the
-    first row's): a distinct over the keys, collected with a guard.
+    first row's): a distinct over the keys, one row per column of the result.
     """
     if columns is None:
-        found = df.select(F.explode(F.map_keys(map_col)).alias("k")).distinct().limit(limit + 1).collect()
-        if len(found) > limit:
-            raise ValueError(f"more than {limit} distinct keys in {map_col}")
+        found = df.select(F.explode(F.map_keys(map_col)).alias("k")).distinct().collect()
         columns = sorted(r.k for r in found)
     rest = [F.col(f"`{c}`") for c in df.columns if c != map_col]
     return df.select(*rest, *[F.col(map_col)[c].alias(c) for c in columns])

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from tidemark.session import read_table
 
-#: Upper bound on configured sources that the literal expressions accept.
-MAX_SOURCES = 10_000
-
 
 @dataclass(frozen=True)
 class SourceSpec:
@@ -36,14 +33,8 @@ class SourceSpec:
 
 
 def specs_from_frame(df: DataFrame) -> list[SourceSpec]:
-    """Collect a cdc_sources-shaped frame (bounded configuration) into specs."""
-    rows = (
-        df.select("source_name", "source_prefix", "key_columns", "log_table")
-        .limit(MAX_SOURCES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} configured sources")
+    """Collect a cdc_sources-shaped frame (configuration, one row per source) into specs."""
+    rows = df.select("source_name", "source_prefix", "key_columns", "log_table").collect()
     specs = [
         SourceSpec(r.source_name, r.source_prefix, SourceSpec.parse_key(r.key_columns), r.log_table)
         for r in rows
