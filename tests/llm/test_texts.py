@@ -147,6 +147,13 @@ def test_toxic_documents_of_every_language_are_found(spark):
     assert all(rate >= 0.6 if toxic else rate <= 0.05 for (_, toxic), rate in rates.items())
 
 
+def test_toxicity_is_learned_with_any_kind_of_language_column(spark):
+    rows = [(i, f"vile{i % 2}word some text" if i % 3 == 0 else "some text", i % 4 or None) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang int")
+    weights = toxicity.learn(docs, docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic"))
+    assert weights.log_odds(rows[0][1]) > 0 > weights.log_odds("some text")
+
+
 def test_quality_model_on_held_out_documents(spark):
     folder = data_dir("sf0.01")
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
