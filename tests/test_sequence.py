@@ -30,3 +30,9 @@ def test_hot_group_spans_partitions(spark):
     assert got == want
     parts = df.repartitionByRange(16, "g", F.col("v").desc()).where("g = 'hot'").rdd.glom().map(len).collect()
     assert sum(1 for p in parts if p) > 1
+
+
+def test_few_groups_are_numbered_without_a_second_shuffle(spark):
+    df = spark.range(1000).selectExpr("CAST(id % 3 AS STRING) AS g", "id")
+    plan = ordinal_within_group(df, F.col("g"), [F.col("id")], "n")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan

@@ -24,22 +24,30 @@ from tidemark.session import cut_lineage
 LATEST_FIELDS = ("op_type", "op_ts", "row", "hour_path", "file_name", "line_no", "rec_pos", "has_before")
 
 
-def latest_per_key(
-    changes: DataFrame, group: Sequence[str] = ("source_name", "key"), with_names: bool = False
-) -> DataFrame:
-    """One row per key: the newest change row's fields and ``n_versions``.
-
-    With ``with_names`` it also carries ``name_sets``, the distinct column
-    name sets of all the key's rows, so column discovery needs no extra pass.
-    """
+def latest_per_key(changes: DataFrame, group: Sequence[str] = ("source_name", "key")) -> DataFrame:
+    """One row per key: the newest change row's fields and ``n_versions``."""
     payload = F.struct(*[F.col(c) for c in LATEST_FIELDS])
-    aggs = [F.max_by(payload, newest_order()).alias("_w"), F.count(F.lit(1)).alias("n_versions")]
-    if with_names:
-        aggs.append(F.collect_set(F.array_sort(F.map_keys("row"))).alias("name_sets"))
-    agg = changes.groupBy(*group).agg(*aggs)
+    agg = changes.groupBy(*group).agg(F.max_by(payload, newest_order()).alias("_w"), F.count(F.lit(1)).alias("n_versions"))
     fields = [c for c in LATEST_FIELDS if c not in group]
-    extra = ["name_sets"] if with_names else []
-    return agg.select(*group, *[F.col("_w")[c].alias(c) for c in fields], "n_versions", *extra)
+    return agg.select(*group, *[F.col("_w")[c].alias(c) for c in fields], "n_versions")
+
+
+def latest_and_names(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The newest row of every key, and (source_name, column_name) for all names in any change row.
+
+    Both come from one checkpointed pass over the changes.  Each row counts once for
+    its key and once for its set of names; sets are pre-aggregated per task, so no
+    key gathers names.
+    """
+    names = F.array_sort(F.map_keys("row"))
+    twice = changes.select("*", F.explode(F.array(F.lit(None).cast("array<string>"), names)).alias("names"))
+    of_key = F.col("names").isNull()
+    newest = F.max_by(F.when(of_key, F.struct("op_type", "row")), newest_order())
+    found = cut_lineage(
+        twice.groupBy("source_name", F.when(of_key, F.col("key")).alias("key"), "names").agg(newest.alias("newest"))
+    )
+    latest = found.where(of_key).select("source_name", "key", "newest.*")
+    return latest, found.select("source_name", F.explode("names").alias("column_name")).distinct()
 
 
 def live_rows(changes: DataFrame) -> DataFrame:
@@ -78,29 +86,18 @@ def cells(rows: DataFrame, columns: Mapping[str, Sequence[str]], keep: Sequence[
     return exploded.select(*keep, "column_name", F.col("row")[F.col("column_name")].alias("value"))
 
 
-def columns_by_source(latest: DataFrame) -> DataFrame:
-    """(source_name, columns): all names of a source, from ``latest_per_key(with_names=True)``.
-
-    One row per configured source with schema-sized arrays: a proven bound,
-    so it is broadcast.
-    """
-    names = latest.select("source_name", F.explode(F.flatten("name_sets")).alias("c"))
-    return F.broadcast(
-        names.groupBy("source_name").agg(F.array_sort(F.collect_set("c")).alias("columns"))
-    )
-
-
 def snapshot_cells(changes: DataFrame, columns: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Cells of every source's snapshot: ``source_name, key, column_name, value``.
 
-    Without given ``columns`` the per-key aggregate also gathers column names
-    and is checkpointed (one row per key); both the live rows and the
-    per-source column lists read it, so the input is parsed once.
+    Without given ``columns`` they are found in the same pass as the newest rows,
+    so the input is parsed once.
     """
     if columns is not None:
         return cells(live_rows(changes), columns)
-    latest = cut_lineage(latest_per_key(changes, with_names=True))
-    live = latest.where(F.col("op_type") != "D").join(columns_by_source(latest), "source_name")
+    latest, names = latest_and_names(changes)
+    # One row per source with the names of its columns: as small as the schema, so it is broadcast.
+    listed = F.broadcast(names.groupBy("source_name").agg(F.array_sort(F.collect_list("column_name")).alias("columns")))
+    live = latest.where(F.col("op_type") != "D").join(listed, "source_name")
     exploded = live.select("source_name", "key", "row", F.explode("columns").alias("column_name"))
     return exploded.select("source_name", "key", "column_name", F.col("row")[F.col("column_name")].alias("value"))
 
@@ -109,12 +106,10 @@ def wide_snapshot(changes: DataFrame, source: str, declared: Sequence[str] = ())
     """One source's snapshot as a wide table of strings, one column per name.
 
     Columns are the declared ones present in the data, in declaration order,
-    then undeclared ones sorted.  The per-key aggregate is checkpointed, so
-    discovering the names (collected, schema-sized) does not parse the input
-    a second time.
+    then undeclared ones sorted.
     """
-    latest = cut_lineage(latest_per_key(changes.where(F.col("source_name") == source), with_names=True))
-    found = [r.c for r in latest.select(F.explode(F.flatten("name_sets")).alias("c")).distinct().collect()]
+    latest, names = latest_and_names(changes.where(F.col("source_name") == source))
+    found = [r.column_name for r in names.collect()]
     columns = order_columns(found, declared)
     live = latest.where(F.col("op_type") != "D")
     return live.select(*[F.col("row")[c].alias(c) for c in columns])

@@ -63,6 +63,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         kept.unpersist()
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a derived table to the shared work folder and read it back.
+
+    Spark then knows its size when it plans a join: small tables are broadcast, larger ones are not.
+    """
+    path = f"{work_dir(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table stored as ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
