@@ -186,7 +186,7 @@ def test_number_text_is_rendered_per_value(spark):
 
 
 def test_stream_monitors_count_and_quarantine_once(spark, tmp_path):
-    from tidemark.streaming.monitors import start_change_counts, start_quarantine
+    from tidemark.streaming.monitors import STATE_PARTITIONS, start_change_counts, start_quarantine
 
     landing = str(tmp_path / "landing")
     now = time.time()
@@ -200,6 +200,7 @@ def test_stream_monitors_count_and_quarantine_once(spark, tmp_path):
         run_until_caught_up(start_change_counts(spark, [SPEC], landing, counts_out, ck_counts))
         run_until_caught_up(start_quarantine(spark, landing, quarantine_out, ck_quarantine))
     counts = {(r.op_hour, r.op_type): r.n for r in spark.read.parquet(counts_out).collect()}
+    assert len(os.listdir(os.path.join(ck_counts, "state", "0"))) <= STATE_PARTITIONS + 1  # and the state's metadata
     # op_ts values here are two characters, so the "hour" is the whole text.
     assert sum(counts.values()) == 14
     assert counts[("01", "I")] == 1 and counts[("09", "I")] == 2
