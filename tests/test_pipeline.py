@@ -129,6 +129,32 @@ def test_folder_with_only_rejects_left_loses_its_rows(spark, tmp_path, way):
     assert _snapshot(spark, store) == {("1", "a", "x")}
 
 
+def test_an_hour_of_many_small_files_is_one_log_file(spark, tmp_path):
+    landing, store = str(tmp_path / "landing"), Store(str(tmp_path / "store"))
+    for i in range(40):
+        _write(landing, "2024-01-01/00", f"{i}.json", ['{"op_type":"I","op_ts":"1","after":{"ID":%d}}' % i])
+    assert ingest_hour(spark, SPEC, landing, "2024-01-01/00", store).n_live == 40
+    written = os.listdir(os.path.join(store.log_path(SPEC), "batch_hour=2024-01-01-00"))
+    assert len([name for name in written if name.endswith(".parquet")]) == 1
+
+
+def test_later_hours_do_not_look_for_the_columns_of_earlier_ones(spark, tmp_path, monkeypatch):
+    from tidemark.sinks import changelog
+
+    landing, store = str(tmp_path / "landing"), Store(str(tmp_path / "store"))
+    hours = [f"2024-01-01/0{i}" for i in range(3)]
+    for i, hour in enumerate(hours):
+        _write(landing, hour, "a.json", ['{"op_type":"I","op_ts":"1","after":{"ID":%d,"C%d":"x"}}' % (i, i)])
+    looks = []
+    look = changelog.read_log
+    monkeypatch.setattr(changelog, "read_log", lambda *args: looks.append(args) or look(*args))
+    assert [r.n_live for r in run_sources(spark, [SPEC], landing, {"t": hours}, store)] == [1, 2, 3]
+    assert len(looks) == 1
+    assert {r.ID: (r.C0, r.C1, r.C2) for r in spark.table(SPEC.log_table).collect()} == {
+        "0": ("x", None, None), "1": (None, "x", None), "2": (None, None, "x")
+    }
+
+
 def test_every_key_deleted_keeps_columns(spark, tmp_path):
     landing, store = str(tmp_path / "landing"), Store(str(tmp_path / "store"))
     _write(landing, "2024-01-01/00", "a.json", [
