@@ -254,3 +254,6 @@ def test_uncommitted_hour_stays_invisible(spark, tmp_path):
     cm.commit(spark, root, "t", "2024-01-01-00", second)
     assert cm.read_committed_log(spark, root, "t").count() == 1
     assert cm.committed(spark, root, "t").first().commit_id == second
+    # The writer names the columns, so those of other hours are there and no stored schema is read.
+    log = cm.read_log_versions(spark, root, "t", {"2024-01-01-00": second}, ["ID", "LATER"])
+    assert [(r.ID, r.LATER, r.op_type, r.batch_hour) for r in log.collect()] == [("1", None, "I", "2024-01-01-00")]
