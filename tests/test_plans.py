@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.changes import change_rows
-from tidemark.operators.snapshot import latest_per_key
+from tidemark.operators.snapshot import latest_and_names, latest_per_key
 from tidemark.plans import approx, changes, history, landing, snapshots, storage
 from tidemark.plans.common import load_changes, load_events
 from tidemark.sources.config import load_specs
@@ -66,6 +68,15 @@ def test_reports_parse_their_input_once(spark, small_dir, job, monkeypatch):
     assert sum("parseJson" in _plan(frame) for frame in kept) == 1
 
 
+def test_finding_column_names_copies_no_rows(spark, small_dir, monkeypatch):
+    kept = []
+    monkeypatch.setattr("tidemark.operators.snapshot.cut_lineage", lambda frame: kept.append(frame) or frame)
+    latest_and_names(load_changes(spark, small_dir).rows)
+    doubled = next(x for x in _plan(kept[0]).splitlines() if "Generate" in x and "map_keys(row" in x)
+    # What stands in these brackets goes into both copies of a change row.
+    assert re.findall(r"(\w+)#", re.search(r"\), \[([^]]*)\], ", doubled)[1]) == ["source_name"]
+
+
 def test_version_numbers_need_no_python(spark, small_dir):
     for job in (history.rank_versions, history.sort_history):
         assert not any(node in _plan(job(spark, small_dir)) for node in PYTHON_NODES)
