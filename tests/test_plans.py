@@ -52,7 +52,7 @@ def test_top_k_is_limited_before_the_shuffle(spark, small_dir):
     snapshots.dangling_references, snapshots.site_enriched, snapshots.snapshot_columns,
     snapshots.profile_snapshot_columns, snapshots.snapshot_batch_overlay, landing.reconcile_log_to_landing,
     history.orphan_deletes, history.out_of_order_losers, approx.approx_heavy_keys, changes.union_changes,
-    history.resurrected_keys,
+    history.resurrected_keys, history.key_change_chains,
 ])
 def test_reports_parse_their_input_once(spark, small_dir, job, monkeypatch):
     kept = []

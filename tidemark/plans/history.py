@@ -178,9 +178,9 @@ def key_change_chains(spark: SparkSession, base_dir: str) -> DataFrame:
     successor; all walks advance together, one join per hop, until none is
     active.  Lineage is cut every few hops.
     """
-    updates = key_change_updates(spark, base_dir).where(
+    updates = cut_lineage(key_change_updates(spark, base_dir).where(
         F.forall("old_key", lambda x: x.isNotNull()) & F.forall("new_key", lambda x: x.isNotNull())
-    )
+    ))
     edges = updates.groupBy("source_name", "old_key").agg(
         F.max_by("new_key", newest_order()).alias("next_key")
     )
