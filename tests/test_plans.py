@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import re
 
 import pytest
@@ -12,6 +13,7 @@ from tidemark.operators.snapshot import latest_and_names, latest_per_key
 from tidemark.plans import approx, changes, history, landing, snapshots, storage
 from tidemark.plans.common import load_changes, load_events
 from tidemark.sources.config import load_specs
+from tidemark.sources.landing import scan_landing
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -90,3 +92,17 @@ def test_one_folder_reads_only_its_own_partition(spark, small_dir):
     assert "PartitionFilters: [isnotnull(source_name" in _plan(one)
     assert len(one.inputFiles()) <= len(rows.inputFiles())
     assert {(r.source_name, r.hour_path) for r in one.collect()} == {(source, hour)}
+
+
+def test_landing_scan_sets_up_no_job_per_plain_file(spark, tmp_path):
+    # Lines made up for this test.
+    folder = tmp_path / "mdm-brand" / "2026-03-02" / "09"
+    folder.mkdir(parents=True)
+    (folder / "a b.json").write_bytes("é\n\n{}".encode())
+    (folder / "c.json.gz").write_bytes(gzip.compress(b"packed\n"))
+    lines = scan_landing(spark, str(tmp_path))
+    assert "FileScan binaryFile" in _plan(lines)
+    got = sorted((r.source_prefix, r.hour_path, r.file_name, r.line_no, r.line) for r in lines.collect())
+    at = ("mdm-brand", "2026-03-02/09")
+    assert got == [(*at, "a%20b.json", 1, "é"), (*at, "a%20b.json", 2, ""), (*at, "a%20b.json", 3, "{}"),
+                   (*at, "c.json.gz", 1, "packed")]
