@@ -234,6 +234,20 @@ def test_stream_monitors_count_and_quarantine_once(spark, tmp_path):
     assert sorted(r.reason for r in rejects) == ["unknown_op", "unparseable"]
 
 
+def test_stream_looks_up_files_with_a_task_for_each_core_at_most(spark, tmp_path):
+    from tidemark.streaming.monitors import start_quarantine
+
+    landing = str(tmp_path / "landing")
+    for i in range(40):
+        _write(landing, "2024-01-01/00", f"{i}.json", GOLDEN_LINES[-1:], time.time())
+    query = start_quarantine(spark, landing, str(tmp_path / "rejects"), str(tmp_path / "checkpoint"))
+    run_until_caught_up(query)
+    assert spark.read.parquet(str(tmp_path / "rejects")).count() == 40
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(query.runId) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= spark.sparkContext.defaultParallelism
+
+
 def test_uncommitted_hour_stays_invisible(spark, tmp_path):
     from tidemark.sinks import commits as cm
 
