@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.changes import change_rows
 from tidemark.operators.snapshot import latest_and_names, latest_per_key
-from tidemark.plans import approx, changes, history, landing, snapshots, storage
-from tidemark.plans.common import load_changes, load_events
+from tidemark.plans import approx, changes, common, history, landing, snapshots, storage
+from tidemark.plans.common import load_changes, load_events, spread
 from tidemark.sources.config import load_specs
 from tidemark.sources.landing import scan_landing
 
@@ -31,6 +31,17 @@ def test_snapshot_path_has_no_python_and_parses_once(spark, small_dir):
     assert plan.count("Exchange hashpartitioning(source_name") == 1
 
 
+def test_parts_to_parse_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(common, "PART_BYTES", 10_000)
+    # 250 kB of text, all of it in the first of many splits.
+    lines = spark.range(0, 4000, 1, 16).where("id < 250").selectExpr(
+        "'feed' AS source_prefix", "'2024-01-01/00' AS hour_path", "'a.json' AS file_name", "CAST(id AS INT) AS line_no",
+        "repeat('x', 1000) AS line",
+    )
+    sizes = [r["count"] for r in spread(lines).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 250 and max(sizes) < 30
+
+
 def test_source_filter_reaches_the_scan(spark, small_dir):
     rows = load_changes(spark, small_dir, sources=["site"]).rows
     plan = _plan(rows)
