@@ -96,8 +96,8 @@ def test_version_numbers_need_no_python(spark, small_dir):
         assert not any(node in _plan(job(spark, small_dir)) for node in PYTHON_NODES)
 
 
-def test_one_folder_reads_only_its_own_partition(spark, small_dir):
-    rows = storage.stored_by_folder(load_changes(spark, small_dir).rows)
+def test_one_folder_reads_only_its_own_partition(spark, small_dir, tmp_path):
+    rows = storage.stored_by_folder(load_changes(spark, small_dir).rows, str(tmp_path / "rows"))
     source, hour = rows.select("source_name", "hour_path").first()
     one = rows.where((F.col("source_name") == source) & (F.col("hour_path") == hour))
     assert "PartitionFilters: [isnotnull(source_name" in _plan(one)
